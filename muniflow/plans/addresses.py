@@ -324,28 +324,30 @@ LATEST_COLUMNS = ("oi", "source_file", "line_no", "delivered_at", "hnr", "adz",
                   "stn", "plz", "onm", "pot")
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
+def latest_versions(lines: DataFrame, keep_received_at: bool = False) -> DataFrame:
     """Newest version per non-null ``oi`` by (delivered_at, received_at, source_file, line_no).
 
     A grouped ``max`` over a struct whose first fields are the ordering keys: it
     aggregates partially on every partition, so an object with very many
     versions never gathers them in one task.
     """
-    payload = [c for c in LATEST_COLUMNS if c not in ("oi",) and c not in VERSION_ORDER]
+    payload = [c for c in LATEST_COLUMNS if c != "oi" and c not in VERSION_ORDER]
     best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in payload])).alias("best")
+    out = [c for c in LATEST_COLUMNS if c != "oi"] + (["received_at"] if keep_received_at else [])
     return lines.filter(F.col("oi").isNotNull()).groupBy("oi").agg(best).select(
-        "oi", *[F.col(f"best.{c}").alias(c) for c in LATEST_COLUMNS if c != "oi"])
+        "oi", *[F.col(f"best.{c}").alias(c) for c in out])
 
 
-def merge_current_addresses(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` lines into a current-address table keyed by ``oi``.
+def merge_current_addresses(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert delivered lines into a current-address table keyed by ``oi``.
 
-    Both sides carry ``received_at`` so that the newest version wins by the same
-    order as :func:`latest_versions`.
+    ``current`` keeps ``received_at`` so that a stored version and an arriving
+    line compare by the same order as :func:`latest_versions`; an older extract
+    that arrives late never replaces a newer version.
     """
     cols = list(LATEST_COLUMNS) + ["received_at"]
-    return latest_versions(current.select(*cols).unionByName(incoming.select(*cols))) \
-        if "received_at" in current.columns else latest_versions(incoming)
+    rows = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
+    return latest_versions(rows, keep_received_at=True)
 
 
 def latest_address_per_object(spark: SparkSession, base_dir: str) -> DataFrame:
