@@ -42,3 +42,21 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     """Highest value of ``col``, or 0 for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def running_total(df: DataFrame, order: Sequence[Column | str], weight: str, out_col: str = "offset") -> DataFrame:
+    """Add ``out_col``: the sum of ``weight`` over all rows before this one in ``order``.
+
+    Same scheme as :func:`assign_ids`: per-partition sums of the range-sorted,
+    checkpointed rows are added up over partitions, and a window inside each
+    sorted partition adds the rows before it there.
+    """
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = materialize(ordered.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS)))
+    sums = ordered.groupBy("_pid").agg(F.sum(weight).alias("_w"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_part_offset"))
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    within = ordered.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    return within.join(F.broadcast(offsets), "_pid").withColumn(
+        out_col, (F.col("_part_offset") + F.col("_inside")).cast("long")).drop("_mid", "_pid", "_part_offset", "_inside")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from muniflow.functions import geometry as G
 from muniflow.functions.text import is_strict_int, parse_decimal_comma, strict_int
-from muniflow.operators.ids import assign_ids
+from muniflow.operators.ids import assign_ids, running_total
 from muniflow.operators.joins import broadcast_if_small, skew_safe_join
 from muniflow.operators.spatial import nearest_labels, points_in_polygons
 from muniflow.plans.districts import district_table
@@ -51,7 +51,7 @@ def _district_names(districts: DataFrame) -> DataFrame:
     return districts.select(F.col("id").alias("district_id"), F.col("name").alias("pot"))
 
 
-def validate_address_files(lines: DataFrame, districts: DataFrame) -> DataFrame:
+def address_violations(lines: DataFrame, districts: DataFrame) -> DataFrame:
     """Every violation that makes an address file unloadable.
 
     ``width``: a field longer than declared once trailing blanks are removed.
@@ -96,30 +96,76 @@ def _streets(joined: DataFrame) -> DataFrame:
         .select("id", "name", "district_id")
 
 
-def _address_points(joined: DataFrame, streets: DataFrame, scope: str) -> DataFrame:
-    rows = joined.filter(F.col("stn").isNotNull()).select(
-        "stn", "district_id", "source_file", "line_no", "hnr", "adz", "eee", "nnn")
-    street_keys = streets.filter(F.col("name").isNotNull()).select(
-        F.col("id").alias("street_id"), F.col("name").alias("stn"), F.col("district_id").alias("street_district"))
-    if scope == "name":
-        matched = skew_safe_join(rows, street_keys.drop("street_district"), ["stn"])
-    elif scope == "district":
-        matched = rows.join(
-            street_keys.withColumnRenamed("street_district", "district_id"), ["stn", "district_id"])
-    else:
-        raise ValueError(f"scope must be 'name' or 'district', not {scope!r}")
+def _located_rows(joined: DataFrame) -> DataFrame:
+    """Joined rows with a street name, projected to the address columns (cast only here)."""
     x = parse_decimal_comma(F.col("eee")) - F.lit(ZONE_PREFIX)
     y = parse_decimal_comma(F.col("nnn"))
-    points = matched.select(
-        "street_id",
+    return joined.filter(F.col("stn").isNotNull()).select(
+        "stn", "district_id",
         strict_int(F.col("hnr")).alias("house_number"),
         F.col("adz").alias("suffix"),
-        G.make_point(x, y).alias("geom"),
-    )
-    return assign_ids(points, [
-        F.col("street_id").asc(), F.col("house_number").asc_nulls_last(), F.col("suffix").asc_nulls_first(),
-        F.col("geom.x").asc_nulls_last(), F.col("geom.y").asc_nulls_last(),
-    ]).select("id", "street_id", "house_number", "suffix", "geom")
+        G.make_point(x, y).alias("geom"))
+
+
+def _point_order() -> list[Column]:
+    """Order of a street's addresses: house number (nulls last), suffix (nulls first), x, y."""
+    return [F.col("house_number").asc_nulls_last(), F.col("suffix").asc_nulls_first(),
+            F.col("geom.x").asc_nulls_last(), F.col("geom.y").asc_nulls_last()]
+
+
+def _line_of(points: Column) -> Column:
+    """Line struct from ``array<struct<rank, x, y>>`` sorted by rank."""
+    return F.struct(F.lit(G.SRID).cast("int").alias("srid"),
+                    F.transform(F.array_sort(points), lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
+                    .alias("points"))
+
+
+def _collect_line(rank: str) -> Column:
+    return F.collect_list(F.when(F.col("geom").isNotNull(), F.struct(
+        F.col(rank).alias("r"), F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))))
+
+
+def _by_name(rows: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Addresses and street lines when an address attaches to every street of its name.
+
+    All streets of one name receive the same address rows in the same order, so
+    the rows are ranked once per name (a distributed sort of the joined rows,
+    not of the multiplied table); each street's first id is the running total
+    of the rows of the streets before it; the multiplied rows are then produced
+    by one skew-safe join to the streets of their name, and each name's line is
+    built once and shared by its streets.
+    """
+    ranked = assign_ids(rows, [F.col("stn").asc(), *_point_order()], id_col="g", start=0)
+    per_name = ranked.groupBy("stn").agg(F.min("g").alias("g0"), F.count(F.lit(1)).alias("n"),
+                                         _collect_line("g").alias("pts"))
+    weighted = streets.join(per_name.select(F.col("stn").alias("name"), "n"), "name", "left") \
+        .withColumn("n", F.coalesce("n", F.lit(0)))
+    offsets = running_total(weighted.select("id", "name", "n"), [F.col("id").asc()], "n")
+    targets = offsets.filter(F.col("name").isNotNull()).select(
+        F.col("id").alias("street_id"), F.col("name").alias("stn"), "offset")
+    rows_ranked = ranked.join(per_name.select("stn", "g0"), "stn").withColumn("rank", F.col("g") - F.col("g0"))
+    attached = skew_safe_join(rows_ranked.select("stn", "rank", "house_number", "suffix", "geom"), targets, ["stn"],
+                              salt_seed=[F.col("stn"), F.col("rank")])
+    addresses = attached.select((F.col("offset") + F.col("rank") + 1).cast("long").alias("id"), "street_id",
+                                "house_number", "suffix", "geom")
+    lines = per_name.filter(F.size("pts") > 0).select(F.col("stn").alias("name"), _line_of(F.col("pts")).alias("line"))
+    return addresses, streets.join(lines, "name", "left").select("id", "name", "district_id", "line")
+
+
+def _by_district(rows: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Addresses and lines when an address attaches only to the street of its own district.
+
+    Streets are numbered by (name, district), so sorting the rows by (name,
+    district, house number, suffix, x, y) numbers the addresses directly.
+    """
+    numbered = assign_ids(rows, [F.col("stn").asc(), F.col("district_id").asc(), *_point_order()])
+    keys = streets.filter(F.col("name").isNotNull()).select(
+        F.col("id").alias("street_id"), F.col("name").alias("stn"), "district_id")
+    addresses = numbered.join(keys, ["stn", "district_id"]).select(
+        "id", "street_id", "house_number", "suffix", "geom")
+    lines = addresses.groupBy("street_id").agg(_collect_line("id").alias("pts")).filter(F.size("pts") > 0).select(
+        F.col("street_id").alias("id"), _line_of(F.col("pts")).alias("line"))
+    return addresses, streets.join(lines, "id", "left").select("id", "name", "district_id", "line")
 
 
 def street_lines(streets: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -130,28 +176,27 @@ def street_lines(streets: DataFrame, addresses: DataFrame) -> DataFrame:
     line's vertex order after the shuffle.  Streets without a located address
     get a null line.
     """
-    lines = addresses.filter(F.col("geom").isNotNull()).groupBy("street_id").agg(
-        F.array_sort(F.collect_list(F.struct("id", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))))
-        .alias("pts"))
-    lines = lines.select(
-        F.col("street_id").alias("id"),
-        F.struct(F.lit(G.SRID).cast("int").alias("srid"),
-                 F.transform("pts", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))).alias("points"))
-        .alias("line"))
+    lines = addresses.groupBy("street_id").agg(_collect_line("id").alias("pts")).filter(F.size("pts") > 0).select(
+        F.col("street_id").alias("id"), _line_of(F.col("pts")).alias("line"))
     return streets.join(lines, "id", "left").select("id", "name", "district_id", "line")
 
 
 def address_reload(lines: DataFrame, districts: DataFrame, scope: str = "name") -> AddressReload:
     """All tables of one address reload, lazily; nothing is written here."""
-    violations = validate_address_files(lines, districts)
+    violations = address_violations(lines, districts)
     accepted = accepted_lines(lines, violations)
     localities = _localities(accepted)
     joined = _joined(accepted, districts)
     streets = _streets(joined)
-    addresses = _address_points(joined, streets, scope)
+    if scope == "name":
+        addresses, lined = _by_name(_located_rows(joined), streets)
+    elif scope == "district":
+        addresses, lined = _by_district(_located_rows(joined), streets)
+    else:
+        raise ValueError(f"scope must be 'name' or 'district', not {scope!r}")
     return AddressReload(
         localities=localities,
-        streets=street_lines(streets, addresses),
+        streets=lined,
         addresses=addresses,
         rejected_files=violations.select("source_file").distinct(),
         violations=violations,
@@ -166,15 +211,16 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- jobs
 
-def validate_address_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_address_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every violation that makes an address file unloadable; such files are quarantined."""
     lines, districts = _inputs(spark, base_dir)
-    return validate_address_files(lines, districts)
+    return address_violations(lines, districts)
 
 
 def distinct_localities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Locality table: distinct locality names of accepted files, null included, ids by name."""
     lines, districts = _inputs(spark, base_dir)
-    return _localities(accepted_lines(lines, validate_address_files(lines, districts)))
+    return _localities(accepted_lines(lines, address_violations(lines, districts)))
 
 
 def import_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,7 +244,7 @@ def import_streets(spark: SparkSession, base_dir: str) -> DataFrame:
 def dropped_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of accepted files that never reach the address table, with the first reason."""
     lines, districts = _inputs(spark, base_dir)
-    accepted = accepted_lines(lines, validate_address_files(lines, districts)) \
+    accepted = accepted_lines(lines, address_violations(lines, districts)) \
         .dropDuplicates(["source_file", "line_no"])
     names = broadcast_if_small(districts.select(F.col("name").alias("pot"), F.lit(True).alias("_known")).distinct())
     flagged = accepted.join(names, "pot", "left")
@@ -233,7 +279,7 @@ def street_names_in_several_districts(spark: SparkSession, base_dir: str) -> Dat
     and one when matching by district.
     """
     lines, districts = _inputs(spark, base_dir)
-    joined = _joined(accepted_lines(lines, validate_address_files(lines, districts)), districts)
+    joined = _joined(accepted_lines(lines, address_violations(lines, districts)), districts)
     per_name = joined.filter(F.col("stn").isNotNull()).groupBy(F.col("stn").alias("name")).agg(
         F.array_sort(F.collect_set("district_id")).alias("district_ids"),
         F.count(F.lit(1)).alias("rows_by_district"))
@@ -405,7 +451,7 @@ def approx_top_street_names(spark: SparkSession, base_dir: str, k: int = 20) ->
 def approx_house_number_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 90th percentile house number per locality (rank error below 0.01 %)."""
     lines, districts = _inputs(spark, base_dir)
-    accepted = accepted_lines(lines, validate_address_files(lines, districts))
+    accepted = accepted_lines(lines, address_violations(lines, districts))
     numbers = accepted.filter(F.col("onm").isNotNull()).select("onm", strict_int(F.col("hnr")).alias("h")) \
         .filter(F.col("h").isNotNull())
     q = numbers.groupBy("onm").agg(
@@ -423,7 +469,7 @@ def sample_addresses_for_review(spark: SparkSession, base_dir: str, fraction: fl
 
 
 def _accepted_points(lines: DataFrame, districts: DataFrame) -> DataFrame:
-    accepted = accepted_lines(lines, validate_address_files(lines, districts))
+    accepted = accepted_lines(lines, address_violations(lines, districts))
     pts = coordinates(accepted)
     pots = accepted.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "pot")
     return pts.filter(F.col("x").isNotNull()).join(pots, ["source_file", "line_no"])

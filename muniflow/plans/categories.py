@@ -204,7 +204,10 @@ class CategoryRun(NamedTuple):
 def category_import(rows: DataFrame, store: DataFrame, links: DataFrame, org_responses: DataFrame,
                     region: str = DEFAULT_REGION) -> CategoryRun:
     """All outputs of one category import, lazily; nothing is written here."""
-    inputs = prepare_inputs(rows, org_responses, region)
+    prepared = prepare_inputs(rows, org_responses, region)
+    # Cleaned rows and entries feed the checks, the matching, the links and the
+    # report; keep them once instead of recomputing the window per use.
+    inputs = CategoryInputs(materialize(prepared.rows), materialize(prepared.entries))
     violations = validate_rows(inputs)
     rejected = violations.select("source_file").distinct()
     acc_rows = inputs.rows.join(rejected, "source_file", "left_anti")
@@ -216,8 +219,8 @@ def category_import(rows: DataFrame, store: DataFrame, links: DataFrame, org_res
         F.min(ordinal).alias("first"),
         F.max_by(F.struct("source_file", "line_no"), ordinal).alias("last"),
         F.min_by(F.col("main_type"), ordinal).alias("first_main_type"))
-    groups = groups.join(_sub_index(store), ["kt", "kn", "ks"], "left") \
-        .join(_main_index(store), ["kt", "kn"], "left")
+    groups = materialize(groups.join(_sub_index(store), ["kt", "kn", "ks"], "left")
+                         .join(_main_index(store), ["kt", "kn"], "left"))
     needs_sub = F.col("stored_sub_id").isNull()
     needs_main = needs_sub & F.col("stored_main_id").isNull()
 
@@ -233,11 +236,11 @@ def category_import(rows: DataFrame, store: DataFrame, links: DataFrame, org_res
     new_main = new_ids.filter(F.col("step") == 0).select("kt", "kn", F.col("new_id").alias("new_main_id"))
     new_sub = new_ids.filter(F.col("step") == 1).select("kt", "kn", "ks", F.col("new_id").alias("new_sub_id"))
 
-    targets = groups.join(new_main, ["kt", "kn"], "left").join(new_sub, ["kt", "kn", "ks"], "left").select(
+    targets = materialize(groups.join(new_main, ["kt", "kn"], "left").join(new_sub, ["kt", "kn", "ks"], "left").select(
         "kt", "kn", "ks", "first", "last", "first_main_type",
         F.coalesce("stored_sub_id", "new_sub_id").alias("sub_id"),
         F.coalesce("stored_sub_parent", "stored_main_id", "new_main_id").alias("main_id"),
-        needs_sub.alias("sub_inserted"), needs_main.alias("main_inserted"))
+        needs_sub.alias("sub_inserted"), needs_main.alias("main_inserted")))
 
     touched_rows = subs.join(targets.select("kt", "kn", "ks", "sub_id", "main_id"), ["kt", "kn", "ks"])
     touches = touched_rows.select(F.col("sub_id").alias("id"), ordinal.alias("o"), "name", "detail").unionByName(
