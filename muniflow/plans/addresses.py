@@ -16,7 +16,7 @@ join spreads hot street names over salt buckets; ids come from
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from muniflow.operators.ids import assign_ids, running_total
 from muniflow.operators.joins import broadcast_if_small, skew_safe_join
 from muniflow.operators.spatial import nearest_labels, points_in_polygons
 from muniflow.plans.districts import district_table
+from muniflow.session import materialize
 from muniflow.sources.tables import read_table
 
 # The 20 fields of an address line in file order, with the declared width of each.
@@ -39,12 +40,55 @@ ADDRESS_FIELDS = tuple(name for name, _ in FIELD_WIDTHS)
 ZONE_PREFIX = 33_000_000.0
 
 
-class AddressReload(NamedTuple):
-    localities: DataFrame
-    streets: DataFrame
-    addresses: DataFrame
-    rejected_files: DataFrame
-    violations: DataFrame
+class AddressReload:
+    """The tables of one address reload, each built on first use.
+
+    Building is lazy because several steps (ids, the skew check of the street
+    join) run Spark actions; a caller that needs only the streets never pays
+    for the multiplied address table.
+    """
+
+    def __init__(self, lines: DataFrame, districts: DataFrame, scope: str = "name"):
+        if scope not in ("name", "district"):
+            raise ValueError(f"scope must be 'name' or 'district', not {scope!r}")
+        self.lines, self.districts, self.scope = lines, districts, scope
+
+    @cached_property
+    def violations(self) -> DataFrame:
+        return materialize(address_violations(self.lines, self.districts))
+
+    @cached_property
+    def rejected_files(self) -> DataFrame:
+        return self.violations.select("source_file").distinct()
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return accepted_lines(self.lines, self.violations)
+
+    @cached_property
+    def localities(self) -> DataFrame:
+        return _localities(self.accepted)
+
+    @cached_property
+    def joined(self) -> DataFrame:
+        return _joined(self.accepted, self.districts)
+
+    @cached_property
+    def _streets_only(self) -> DataFrame:
+        return _streets(self.joined)
+
+    @cached_property
+    def _parts(self):
+        build = _by_name if self.scope == "name" else _by_district
+        return build(_located_rows(self.joined), self._streets_only)
+
+    @property
+    def addresses(self) -> DataFrame:
+        return self._parts.addresses()
+
+    @property
+    def streets(self) -> DataFrame:
+        return self._parts.streets()
 
 
 def _district_names(districts: DataFrame) -> DataFrame:
@@ -120,12 +164,39 @@ def _line_of(points: Column) -> Column:
                     .alias("points"))
 
 
+def _collect_line_sorted() -> Column:
+    """Located points of a group with their sort key, to be ordered by :func:`_line_of`."""
+    return F.collect_list(F.when(F.col("geom").isNotNull(), F.struct(
+        F.struct(F.col("house_number").isNull().alias("hn_null"), F.col("house_number").alias("hn"),
+                 F.col("suffix").isNotNull().alias("sx_set"), F.col("suffix").alias("sx"),
+                 F.col("geom.x").alias("gx"), F.col("geom.y").alias("gy")).alias("r"),
+        F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))))
+
+
 def _collect_line(rank: str) -> Column:
     return F.collect_list(F.when(F.col("geom").isNotNull(), F.struct(
         F.col(rank).alias("r"), F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))))
 
 
-def _by_name(rows: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]:
+class _Parts:
+    """Address rows and street lines of one matching scope, each built on first use."""
+
+    def __init__(self, addresses, streets):
+        self._a, self._s = addresses, streets
+        self._cache = {}
+
+    def addresses(self) -> DataFrame:
+        if "a" not in self._cache:
+            self._cache["a"] = self._a()
+        return self._cache["a"]
+
+    def streets(self) -> DataFrame:
+        if "s" not in self._cache:
+            self._cache["s"] = self._s()
+        return self._cache["s"]
+
+
+def _by_name(rows: DataFrame, streets: DataFrame) -> _Parts:
     """Addresses and street lines when an address attaches to every street of its name.
 
     All streets of one name receive the same address rows in the same order, so
@@ -135,37 +206,55 @@ def _by_name(rows: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]
     by one skew-safe join to the streets of their name, and each name's line is
     built once and shared by its streets.
     """
-    ranked = assign_ids(rows, [F.col("stn").asc(), *_point_order()], id_col="g", start=0)
-    per_name = ranked.groupBy("stn").agg(F.min("g").alias("g0"), F.count(F.lit(1)).alias("n"),
-                                         _collect_line("g").alias("pts"))
-    weighted = streets.join(per_name.select(F.col("stn").alias("name"), "n"), "name", "left") \
-        .withColumn("n", F.coalesce("n", F.lit(0)))
-    offsets = running_total(weighted.select("id", "name", "n"), [F.col("id").asc()], "n")
-    targets = offsets.filter(F.col("name").isNotNull()).select(
-        F.col("id").alias("street_id"), F.col("name").alias("stn"), "offset")
-    rows_ranked = ranked.join(per_name.select("stn", "g0"), "stn").withColumn("rank", F.col("g") - F.col("g0"))
-    attached = skew_safe_join(rows_ranked.select("stn", "rank", "house_number", "suffix", "geom"), targets, ["stn"],
-                              salt_seed=[F.col("stn"), F.col("rank")])
-    addresses = attached.select((F.col("offset") + F.col("rank") + 1).cast("long").alias("id"), "street_id",
-                                "house_number", "suffix", "geom")
-    lines = per_name.filter(F.size("pts") > 0).select(F.col("stn").alias("name"), _line_of(F.col("pts")).alias("line"))
-    return addresses, streets.join(lines, "name", "left").select("id", "name", "district_id", "line")
-
-
-def _by_district(rows: DataFrame, streets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    state = {}
+
+    def ranked() -> DataFrame:
+        if "ranked" not in state:
+            state["ranked"] = assign_ids(rows, [F.col("stn").asc(), *_point_order()], id_col="g", start=0)
+        return state["ranked"]
+
+    def addresses() -> DataFrame:
+        r = ranked()
+        per_name = r.groupBy("stn").agg(F.min("g").alias("g0"), F.count(F.lit(1)).alias("n"))
+        weighted = streets.join(per_name.select(F.col("stn").alias("name"), "n"), "name", "left") \
+            .withColumn("n", F.coalesce("n", F.lit(0)))
+        offsets = running_total(weighted.select("id", "name", "n"), [F.col("id").asc()], "n")
+        targets = offsets.filter(F.col("name").isNotNull()).select(
+            F.col("id").alias("street_id"), F.col("name").alias("stn"), "offset")
+        rows_ranked = r.join(per_name.select("stn", "g0"), "stn").withColumn("rank", F.col("g") - F.col("g0"))
+        attached = skew_safe_join(rows_ranked.select("stn", "rank", "house_number", "suffix", "geom"), targets,
+                                  ["stn"], salt_seed=[F.col("stn"), F.col("rank")])
+        return attached.select((F.col("offset") + F.col("rank") + 1).cast("long").alias("id"), "street_id",
+                               "house_number", "suffix", "geom")
+
+    def lined() -> DataFrame:
+        lines = rows.groupBy("stn").agg(_collect_line_sorted().alias("pts")).filter(F.size("pts") > 0).select(
+            F.col("stn").alias("name"), _line_of(F.col("pts")).alias("line"))
+        return streets.join(lines, "name", "left").select("id", "name", "district_id", "line")
+
+    return _Parts(addresses, lined)
+
+
+def _by_district(rows: DataFrame, streets: DataFrame) -> _Parts:
     """Addresses and lines when an address attaches only to the street of its own district.
 
     Streets are numbered by (name, district), so sorting the rows by (name,
     district, house number, suffix, x, y) numbers the addresses directly.
     """
-    numbered = assign_ids(rows, [F.col("stn").asc(), F.col("district_id").asc(), *_point_order()])
-    keys = streets.filter(F.col("name").isNotNull()).select(
-        F.col("id").alias("street_id"), F.col("name").alias("stn"), "district_id")
-    addresses = numbered.join(keys, ["stn", "district_id"]).select(
-        "id", "street_id", "house_number", "suffix", "geom")
-    lines = addresses.groupBy("street_id").agg(_collect_line("id").alias("pts")).filter(F.size("pts") > 0).select(
-        F.col("street_id").alias("id"), _line_of(F.col("pts")).alias("line"))
-    return addresses, streets.join(lines, "id", "left").select("id", "name", "district_id", "line")
+    def addresses() -> DataFrame:
+        numbered = assign_ids(rows, [F.col("stn").asc(), F.col("district_id").asc(), *_point_order()])
+        keys = streets.filter(F.col("name").isNotNull()).select(
+            F.col("id").alias("street_id"), F.col("name").alias("stn"), "district_id")
+        return numbered.join(keys, ["stn", "district_id"]).select(
+            "id", "street_id", "house_number", "suffix", "geom")
+
+    def lined() -> DataFrame:
+        lines = rows.groupBy("stn", "district_id").agg(_collect_line_sorted().alias("pts")) \
+            .filter(F.size("pts") > 0).select("stn", "district_id", _line_of(F.col("pts")).alias("line"))
+        return streets.join(lines, (streets.name == lines.stn) & (streets.district_id == lines.district_id), "left") \
+            .select(streets.id, streets.name, streets.district_id, "line")
+
+    return _Parts(addresses, lined)
 
 
 def street_lines(streets: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -182,25 +271,8 @@ def street_lines(streets: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def address_reload(lines: DataFrame, districts: DataFrame, scope: str = "name") -> AddressReload:
-    """All tables of one address reload, lazily; nothing is written here."""
-    violations = address_violations(lines, districts)
-    accepted = accepted_lines(lines, violations)
-    localities = _localities(accepted)
-    joined = _joined(accepted, districts)
-    streets = _streets(joined)
-    if scope == "name":
-        addresses, lined = _by_name(_located_rows(joined), streets)
-    elif scope == "district":
-        addresses, lined = _by_district(_located_rows(joined), streets)
-    else:
-        raise ValueError(f"scope must be 'name' or 'district', not {scope!r}")
-    return AddressReload(
-        localities=localities,
-        streets=lined,
-        addresses=addresses,
-        rejected_files=violations.select("source_file").distinct(),
-        violations=violations,
-    )
+    """All tables of one address reload, built lazily; nothing is written here."""
+    return AddressReload(lines, districts, scope)
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
