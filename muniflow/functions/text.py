@@ -27,9 +27,12 @@ def clean_text(c: Column, default: str) -> Column:
 
 
 def parse_decimal_comma(c: Column) -> Column:
-    """Read a number written with a decimal comma; null when it is not a number."""
-    text = F.translate(F.regexp_replace(c, r"^\s+|\s+$", ""), ",", ".")
-    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), text.try_cast("double"))
+    """Read a number written with a decimal comma; null when it is not a number.
+
+    One anchored regular expression both validates and trims the text.
+    """
+    number = F.regexp_extract(c, r"^\s*([+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+))\s*$", 1)
+    return F.when(number != "", F.translate(number, ",", ".").try_cast("double"))
 
 
 INT_PATTERN = r"^\s*[+-]?\d+\s*$"

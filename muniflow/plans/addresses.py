@@ -142,13 +142,14 @@ def _streets(joined: DataFrame) -> DataFrame:
 
 def _located_rows(joined: DataFrame) -> DataFrame:
     """Joined rows with a street name, projected to the address columns (cast only here)."""
-    x = parse_decimal_comma(F.col("eee")) - F.lit(ZONE_PREFIX)
-    y = parse_decimal_comma(F.col("nnn"))
-    return joined.filter(F.col("stn").isNotNull()).select(
+    parsed = joined.filter(F.col("stn").isNotNull()).select(
         "stn", "district_id",
         strict_int(F.col("hnr")).alias("house_number"),
         F.col("adz").alias("suffix"),
-        G.make_point(x, y).alias("geom"))
+        (parse_decimal_comma(F.col("eee")) - F.lit(ZONE_PREFIX)).alias("_x"),
+        parse_decimal_comma(F.col("nnn")).alias("_y"))
+    return parsed.select("stn", "district_id", "house_number", "suffix",
+                         G.make_point(F.col("_x"), F.col("_y")).alias("geom"))
 
 
 def _point_order() -> list[Column]:
@@ -158,9 +159,13 @@ def _point_order() -> list[Column]:
 
 
 def _line_of(points: Column) -> Column:
-    """Line struct from ``array<struct<rank, x, y>>`` sorted by rank."""
+    """Line struct from ``array<struct<rank, x, y>>`` sorted by rank.
+
+    ``sort_array`` is used rather than ``array_sort``: both order structs field
+    by field, and ``sort_array`` does it several times faster.
+    """
     return F.struct(F.lit(G.SRID).cast("int").alias("srid"),
-                    F.transform(F.array_sort(points), lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
+                    F.transform(F.sort_array(points), lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
                     .alias("points"))
 
 

@@ -135,7 +135,7 @@ def boundary(responses: DataFrame, typename: str = "dvg:kreise", keys: Sequence[
         kept = first_n(kept, limit).drop("rank")
     gathered = kept.agg(
         F.count(F.lit(1)).cast("long").alias("features"),
-        F.array_sort(F.collect_list(F.struct("source_file", "feature_no", F.col("geom.polygons").alias("polys"))))
+        F.sort_array(F.collect_list(F.struct("source_file", "feature_no", F.col("geom.polygons").alias("polys"))))
         .alias("parts"))
     polygons = F.flatten(F.transform("parts", lambda s: s["polys"]))
     return gathered.select(
