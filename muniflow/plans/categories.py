@@ -35,11 +35,17 @@ ORDER = ("source_file", "line_no")
 
 # ------------------------------------------------------------ file rows
 
-def normalize_rows(rows: DataFrame) -> DataFrame:
+LINE_BLOCK = 10_000
+
+
+def normalize_rows(rows: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Stripped values, the row kind and, for subcategories, the nearest main above.
 
-    The main is found with a running ``last(..., ignorenulls)`` over each file in
-    line order, so order in other files never matters.
+    The main above is found per file in line order, in blocks of ``block``
+    lines: a running ``last(..., ignorenulls)`` inside each block, and for rows
+    with no main earlier in their block the last main of the earlier blocks,
+    carried over a table with one row per (file, block).  Order in other files
+    never matters, and no window holds more than one block of a long file.
     """
     clean = rows.select(
         "source_file", "line_no",
@@ -48,11 +54,24 @@ def normalize_rows(rows: DataFrame) -> DataFrame:
         "responsible", "request",
         clean_text(F.col("detail"), DEFAULT_DETAIL).alias("detail"),
     ).withColumn("kind", F.when(F.coalesce(F.col("type"), F.lit("")) != "", F.lit("main")).otherwise(F.lit("sub")))
-    above = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    main = F.last(F.when(F.col("kind") == "main", F.struct(
+    main_struct = F.when(F.col("kind") == "main", F.struct(
         F.col("line_no").alias("line_no"), F.col("name").alias("name"), F.col("type").alias("type"),
-        F.col("detail").alias("detail"))), ignorenulls=True).over(above)
-    with_main = clean.withColumn("_main", main)
+        F.col("detail").alias("detail")))
+    clean = clean.withColumn("_block", F.floor(F.col("line_no") / block)).withColumn("_m", main_struct)
+    above = Window.partitionBy("source_file", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = clean.withColumn("_near", F.last("_m", ignorenulls=True).over(above))
+    last_per_block = clean.filter(F.col("_m").isNotNull()).groupBy("source_file", "_block").agg(
+        F.max_by("_m", "line_no").alias("_last"))
+    # Every block needs the last main of the blocks before it, also a block
+    # without a main of its own: the greatest earlier block that has one.
+    blocks = clean.select("source_file", "_block").distinct()
+    marks = last_per_block.select("source_file", F.col("_block").alias("_mb"), "_last")
+    w_mark = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    spine = blocks.join(marks, (blocks.source_file == marks.source_file) & (blocks._block == marks._mb), "left") \
+        .select(blocks.source_file, blocks._block, "_last")
+    spine = spine.select("source_file", "_block", F.last("_last", ignorenulls=True).over(w_mark).alias("_carry"))
+    with_main = in_block.join(spine, ["source_file", "_block"], "left").withColumn(
+        "_main", F.coalesce(F.col("_near"), F.col("_carry")))
     is_sub = F.col("kind") == "sub"
     return with_main.select(
         "source_file", "line_no", "kind", "name", "type", "detail", "responsible", "request",

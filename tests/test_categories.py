@@ -90,3 +90,17 @@ def test_entries_split_like_the_file_format(spark):
         (f, 3, 3, "responsible", "x", ""),
         (f, 4, 1, "request", "7", "ctx"), (f, 4, 2, "request", "8", None),
     ]
+
+
+def test_main_above_is_found_across_line_blocks(spark):
+    f = "k/long.csv"
+    rows = spark.createDataFrame(
+        [(f, 2, "M1", "Problem", None, None, None)]
+        + [(f, i, f"s{i}", None, "Amt", None, None) for i in range(3, 12)]
+        + [(f, 12, "M2", "Idee", None, None, None), (f, 13, "t", None, "Amt", None, None),
+           ("k/other.csv", 2, "orphan", None, "Amt", None, None)], ROWS)
+    small = {(r.source_file, r.line_no): (r.main_line_no, r.main_name) for r in C.normalize_rows(rows, block=2).collect()}
+    large = {(r.source_file, r.line_no): (r.main_line_no, r.main_name) for r in C.normalize_rows(rows).collect()}
+    assert small == large
+    assert small[(f, 11)] == (2, "M1") and small[(f, 13)] == (12, "M2") and small[("k/other.csv", 2)] == (None, None)
+    assert small[(f, 2)] == (None, None)
