@@ -94,9 +94,12 @@ def first_n_features(spark: SparkSession, base_dir: str, n: int = 500) -> DataFr
 def office_key(zugehoerig: Column, schluessel: Column) -> Column:
     """County followed by the office number zero-padded to four digits, as a number.
 
-    Null when the county is missing or empty.
+    The office number is the leading digits of the key after optional blanks
+    and sign, 0 when there are none.  Null when the county is missing or empty.
     """
-    text = F.concat(zugehoerig, F.format_string("%04d", leading_int(schluessel)))
+    digits = F.regexp_extract(schluessel, r"^\s*[+-]?(\d+)", 1)
+    office = F.coalesce(F.when(digits != "", digits.try_cast("long")), F.lit(0).cast("long"))
+    text = F.concat(zugehoerig, F.format_string("%04d", office))
     return F.when(zugehoerig.isNotNull() & (zugehoerig != ""), leading_int(text))
 
 

@@ -124,3 +124,24 @@ def test_stream_restart_ends_like_batch(spark, tmp_folder):
     want = latest_versions(everything)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*LATEST_COLUMNS).collect()))
     assert {r.oi: r.hnr for r in got.collect()} == {"X": "3", "Y": "2", "Z": "5"}
+
+
+def test_address_reload_resumes_and_publishes_once(spark, tmp_folder):
+    from muniflow.plans import refresh
+    from tests.test_addresses import GOLDEN, _line, _lines
+
+    base = os.path.join(tmp_folder, "tables")
+    _lines(spark, [_line(i + 1, *r) for i, r in enumerate(GOLDEN)]).write.parquet(f"{base}/address_lines.parquet")
+    records = spark.createDataFrame(
+        [("o/a.shp", 0, "Altstadt".encode("latin-1"),
+          [[{"x": 311000.0, "y": 5998000.0}, {"x": 311000.0, "y": 5998100.0}, {"x": 311100.0, "y": 5998100.0},
+            {"x": 311000.0, "y": 5998000.0}]])],
+        "source_file string, record_no long, bezeich binary, rings array<array<struct<x:double,y:double>>>")
+    records.write.parquet(f"{base}/district_records.parquet")
+    store = TableStore(spark, os.path.join(tmp_folder, "store"))
+    first = refresh.publish_address_reload(spark, base, store)
+    again = refresh.publish_address_reload(spark, base, store)
+    assert first == again
+    assert len(store._list(f"{store.root}/_commits/addresses")) == 1
+    got = sorted((r.id, r.street_id, r.house_number) for r in store.read("addresses", "addresses").collect())
+    assert got == [(1, 1, 2), (2, 1, 10)]

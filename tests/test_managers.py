@@ -82,8 +82,9 @@ def test_chains_match_the_sequential_model(spark):
 
 
 def test_keys_and_names(spark):
-    doc = [_feature(13072, " 12", "", "Nord"), _feature("", 5, "Amt", "X"),
+    doc = [_feature(13072, " 12", "", "Nord"), _feature("", 5, "Amt", "X"), _feature(13072, "-7b", "Amt", "Y"),
            "<gml:featureMember><dvg:aemter><dvg:zugehoerig>13072</dvg:zugehoerig><dvg:gen>A &amp; B</dvg:gen>"
            "</dvg:aemter></gml:featureMember>"]
     f = with_office_keys(offices(_responses(spark, [doc]))).orderBy("feature_no").collect()
-    assert [(r.key, r.name) for r in f] == [(130720012, " Nord"), (None, "Amt X"), (130720000, " A & B")]
+    assert [(r.key, r.name) for r in f] == [(130720012, " Nord"), (None, "Amt X"), (130720007, "Amt Y"),
+                                            (130720000, " A & B")]
