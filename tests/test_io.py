@@ -6,7 +6,6 @@ import struct
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from muniflow.plans.addresses import ADDRESS_FIELDS, LATEST_COLUMNS, latest_versions
 from muniflow.sinks.store import TableStore
