@@ -31,14 +31,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
                    max_key_share: float = 1e-3, min_hot_rows: int = 1_000_000,
-                   salt_seed: Sequence[Column] | None = None) -> DataFrame:
+                   salt_seed: Sequence[Column] | None = None, broadcast_rows: int = 200_000) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys``, splitting hot keys of ``big`` into buckets.
 
+    When ``small`` has at most ``broadcast_rows`` rows it is simply broadcast.
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).  ``salt_seed``
     are the columns hashed to pick a row's bucket; by default all columns of
     ``big``, so identical rows land together and the choice is reproducible.
     """
     keys = list(keys)
+    if count_rows_bounded(small, broadcast_rows) <= broadcast_rows:
+        # A broadcast join never moves the large side, so hot keys cost nothing extra.
+        return big.join(F.broadcast(small), keys, how)
     per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = per_key.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(min_hot_rows, int(total * max_key_share))
