@@ -318,6 +318,15 @@ def import_streets(spark: SparkSession, base_dir: str) -> DataFrame:
     return address_reload(lines, districts, "name").streets
 
 
+def import_streets_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Street table of the reload that matches streets within the row's district.
+
+    Each street's line runs only through the points of its own district.
+    """
+    lines, districts = _inputs(spark, base_dir)
+    return address_reload(lines, districts, "district").streets
+
+
 def dropped_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of accepted files that never reach the address table, with the first reason."""
     lines, districts = _inputs(spark, base_dir)
