@@ -485,3 +485,54 @@ def category_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
                              F.col("s.name").alias("name"))
 
     return side("new_file", "old_file", "added").unionByName(side("old_file", "new_file", "removed"))
+
+
+def _name_tokens(name: Column) -> Column:
+    """Distinct lower-case words of three or more letters or digits."""
+    return F.array_distinct(F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) >= 3))
+
+
+def suggest_groups(labelled: DataFrame, targets: DataFrame, k: int = 3) -> DataFrame:
+    """Rank responsible groups for unlabelled names by the groups of names sharing their words.
+
+    ``labelled`` has ``name, group_key`` pairs, ``targets`` has ``category_id,
+    name``.  For every word, the share of its labelled pairs that go to a group
+    estimates how much the word points to that group; a target's score for a
+    group is the sum of those shares over its words.  The word statistics are
+    aggregated before the join, so a frequent word is one row, not one row per
+    use.  The ``k`` best groups per target are returned (a top-k report).
+    """
+    words = labelled.select(F.explode(_name_tokens(F.col("name"))).alias("word"), "group_key")
+    per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    per_pair = words.groupBy("word", "group_key").agg(F.count(F.lit(1)).alias("n_pair"))
+    shares = per_pair.join(per_word, "word").select(
+        "word", "group_key", (F.col("n_pair") / F.col("n_word")).alias("share"))
+    target_words = targets.select("category_id", "name", F.explode(_name_tokens(F.col("name"))).alias("word"))
+    scored = target_words.join(shares, "word").groupBy("category_id", "name", "group_key").agg(
+        F.sum("share").alias("score"), F.count(F.lit(1)).alias("words"))
+    best = Window.partitionBy("category_id").orderBy(F.col("score").desc(), F.col("group_key").asc())
+    return scored.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k).select(
+        "category_id", "name", "group_key", "score", F.col("words").cast("int"), "rank")
+
+
+def suggest_responsible_groups(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` proposed groups for every live stored subcategory without initial responsibilities.
+
+    Learned from stored subcategories with links and from the responsible
+    entries of the category files.
+    """
+    t = _read(spark, base_dir)
+    store, links = t["category_store"], t["category_links"]
+    subs = store.filter(F.col("parent_id").isNotNull())
+    link_keys = links.select("category_id", F.substring_index("group_ref", ";", 1).alias("group_key"))
+    from_store = subs.join(link_keys, subs.id == link_keys.category_id).select("name", "group_key")
+    rows = normalize_rows(t["category_rows"]).filter(F.col("kind") == "sub")
+    entries = explode_entries(rows).filter((F.col("source") == "responsible") & (F.col("name") != ""))
+    from_files = entries.join(rows.select("source_file", "line_no", F.col("name").alias("sub_name")),
+                              ["source_file", "line_no"]).select(
+        F.col("sub_name").alias("name"), group_key(F.col("name")).alias("group_key"))
+    labelled = from_store.unionByName(from_files).filter(F.col("name").isNotNull())
+    targets = subs.filter(~F.coalesce(F.col("deleted"), F.lit(False))).join(
+        links.select(F.col("category_id").alias("id")), "id", "left_anti").select(
+        F.col("id").alias("category_id"), "name")
+    return suggest_groups(labelled, targets, k)

@@ -104,3 +104,34 @@ def test_main_above_is_found_across_line_blocks(spark):
     assert small == large
     assert small[(f, 11)] == (2, "M1") and small[(f, 13)] == (12, "M2") and small[("k/other.csv", 2)] == (None, None)
     assert small[(f, 2)] == (None, None)
+
+
+def test_suggested_groups_match_brute_force(spark):
+    import re
+    from collections import Counter, defaultdict
+
+    labelled = [("Hundekot am Park", "bauhof"), ("Hundekot Schule", "ordnungsamt"), ("Glasbruch Park", "bauhof"),
+                ("Laterne defekt", "stadtwerke"), ("Laterne dunkel", "stadtwerke"), ("Park Bank", "gruenamt")]
+    targets = [(1, "Hundekot im Park"), (2, "Laterne flackert"), (3, "Ganz anders"), (4, "Bank kaputt")]
+    got = sorted((r.category_id, r.group_key, round(r.score, 9), r.rank) for r in C.suggest_groups(
+        spark.createDataFrame(labelled, "name string, group_key string"),
+        spark.createDataFrame(targets, "category_id long, name string"), k=2).collect())
+
+    def words(s):
+        return {w for w in re.split(r"[^\w]+", s.lower()) if len(w) >= 3}
+
+    per_word, per_pair = Counter(), Counter()
+    for name, g in labelled:
+        for w in words(name):
+            per_word[w] += 1
+            per_pair[(w, g)] += 1
+    want = []
+    for cid, name in targets:
+        score = defaultdict(float)
+        for w in words(name):
+            for (pw, g), n in per_pair.items():
+                if pw == w:
+                    score[g] += n / per_word[w]
+        ranked = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+        want += [(cid, g, round(s, 9), i + 1) for i, (g, s) in enumerate(ranked)]
+    assert got == sorted(want)
