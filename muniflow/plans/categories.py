@@ -8,7 +8,7 @@ alone), updates what it finds, inserts the rest with ids above the current
 maximum, revives touched rows and marks every other row deleted.  Matching
 ignores case and outer spaces of stored names and compares literally.
 
-The reference behaviour is sequential, but its outcome only depends, for each
+The import is defined row by row, but its outcome only depends, for each
 (main type, main name, subcategory name) identity, on its first and last
 occurrence in file order: the first decides between update and insert and
 fixes the id, the last fixes the values.  The job is therefore a handful of
