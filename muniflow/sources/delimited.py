@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from muniflow.plans.addresses import ADDRESS_FIELDS
+from muniflow.sources.schemas import ADDRESS_FIELDS
 
 # A null marker that never occurs in the files, so that only unquoted empty
 # fields read as null.
