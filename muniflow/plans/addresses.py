@@ -405,20 +405,27 @@ VERSION_ORDER = ("delivered_at", "received_at", "source_file", "line_no")
 
 
 def address_delivery_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Consecutive versions of each address object that differ, with the changed fields."""
+    """Consecutive versions of each address object that differ, with the changed fields.
+
+    Versions are numbered once in (object, delivery order) with the distributed
+    id operator; a version's predecessor is then the row numbered one lower,
+    found by an equi-join on that unique number.  An object with very many
+    versions is thus spread over many tasks instead of one window partition.
+    """
     lines = read_table(spark, base_dir, "address_lines").filter(F.col("oi").isNotNull()) \
-        .dropDuplicates(["source_file", "line_no"])
-    w = Window.partitionBy("oi").orderBy(*VERSION_ORDER)
-    prev = {c: F.lag(c).over(w) for c in ADDRESS_FIELDS + ("source_file", "line_no")}
-    with_prev = lines.select(
-        "oi", "source_file", "line_no", *ADDRESS_FIELDS,
-        *[prev[c].alias(f"_prev_{c}") for c in ADDRESS_FIELDS + ("source_file", "line_no")])
+        .dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", *[
+            c for c in ("delivered_at", "received_at") if c not in ADDRESS_FIELDS], *ADDRESS_FIELDS)
+    numbered = assign_ids(lines, [F.col("oi").asc(), *[F.col(c).asc() for c in VERSION_ORDER]], id_col="_v")
+    prev = numbered.select(
+        (F.col("_v") + 1).alias("_v"),
+        F.col("source_file").alias("from_file"), F.col("line_no").alias("from_line"),
+        *[F.col(c).alias(f"_prev_{c}") for c in ADDRESS_FIELDS])
+    pairs = numbered.join(prev, "_v").filter(F.col("oi") == F.col("_prev_oi"))
     changed = F.filter(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in ADDRESS_FIELDS
     ]), lambda v: v.isNotNull())
-    return with_prev.filter(F.col("_prev_line_no").isNotNull()).select(
-        "oi", F.col("_prev_source_file").alias("from_file"), F.col("_prev_line_no").alias("from_line"),
-        F.col("source_file").alias("to_file"), F.col("line_no").alias("to_line"),
+    return pairs.select(
+        "oi", "from_file", "from_line", F.col("source_file").alias("to_file"), F.col("line_no").alias("to_line"),
         changed.alias("changed_fields")).filter(F.size("changed_fields") > 0)
 
 
