@@ -1,10 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Each round is two joins and an aggregation; the labels are checkpointed so the
-lineage stays short.  The loop runs on the driver but moves no data there, only
-one changed-row count per round.
+The edges are rewritten by alternating star operations (Kiveris et al., 2014)
+until every component is a star around its smallest node.  A large star links the
+larger neighbours of each node to the smallest node it knows, a small star does
+so for the smaller ones.  Both keep the graph's components, and together they
+need O(log^2 n) rounds for any order of the nodes, so there is no cap on rounds.
+Each operation is one aggregation and one join; the driver sees two numbers a
+round.
 """
 
 from __future__ import annotations
@@ -15,30 +17,33 @@ from pyspark.sql import functions as F
 from muniflow.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def _to_smallest(pairs: DataFrame, also_self: bool) -> DataFrame:
+    """Link every ``b`` that stands beside an ``a`` to the smallest node around that ``a``."""
+    low = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    linked = pairs.join(low, "a").filter((F.col("b") > F.col("a")) | F.lit(also_self)).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    if also_self:
+        linked = linked.unionByName(low.select("a", F.col("low").alias("b")))
+    return linked.filter(F.col("a") != F.col("b")).distinct()
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of ``edges``; the component is its smallest node."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both)
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(
-            F.col("b").alias("node")).agg(F.min("label").alias("cand"))
-        merged = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        jumped = merged.alias("m").join(
-            merged.alias("p"), F.col("m.label") == F.col("p.node"), "left").select(
-            F.col("m.node").alias("node"),
-            F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    given = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
+        F.col("a").isNotNull() & F.col("b").isNotNull()))
+    stars = given.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    seen = None
+    while True:
+        large = _to_smallest(stars.unionByName(_reversed(stars)), also_self=False)
+        stars = materialize(_to_smallest(large, also_self=True))
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        seen = state
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(stars.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component"))
