@@ -19,19 +19,22 @@ def cut_before_spaces(text: str) -> list[str]:
 class WordCache:
     """Token ids of words, as bytes; ``encode`` makes those of a list of new words.
 
-    Only for tokenizers in which no token reaches over such a cut.  The cache
-    starts anew when it holds ``limit`` words, which bounds its memory.
+    Only for tokenizers in which no token reaches over such a cut.  Once ``limit``
+    words are known no more are kept, which bounds the memory; by then the frequent
+    ones are among them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 700_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def encode(self, text: str) -> bytes:
         words = cut_before_spaces(text)
-        new = [w for w in set(words) if w not in self._known]
-        if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = list(set(words))
-        if new:
-            self._known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self._known.__getitem__, words))
+        known = self._known
+        new = [w for w in set(words) if w not in known]
+        if not new:
+            return b"".join(map(known.__getitem__, words))
+        found = dict(zip(new, self._encode(new), strict=True))
+        if len(known) < self._limit:
+            known.update(found)
+            return b"".join(map(known.__getitem__, words))
+        return b"".join([found[w] if w in found else known[w] for w in words])
