@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muniflow.operators.joins import broadcast_if_small
 from muniflow.session import scratch_path
 
 LAST_ID = 2**63 - 1
@@ -30,7 +31,7 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def keyed(docs: DataFrame, *columns: str) -> DataFrame:
+def keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``docs`` reduced to a row key, the text and ``columns``.
 
     ``_id`` is the document's id and ``_text_hash`` tells rows apart that share
@@ -46,6 +47,14 @@ def public_id(column: str = "_id") -> Column:
     return F.when(F.col(column) != LAST_ID, F.col(column)).alias("doc_id")
 
 
+def without_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``found`` names by ``doc_id`` and ``_text_hash``."""
+    gone = found.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("_gone_id"), F.col("_text_hash").alias("_gone_hash")).distinct()
+    same = (F.coalesce(docs["doc_id"], F.lit(LAST_ID)) == F.col("_gone_id")) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_gone_hash"))
+    return docs.join(broadcast_if_small(stored(gone, "dropped-rows")), same, "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), body)[0]

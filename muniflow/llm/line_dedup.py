@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muniflow.llm.corpus import WHITE_SPACE, ascii_lower, keyed, let, public_id, read, stored
@@ -67,6 +67,13 @@ class LineRuns:
             self._levels[depth] = []
 
 
+def without_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataFrame:
+    """``docs`` with the texts that :func:`dedup_lines` leaves and all other columns as they were."""
+    others = [c for c in docs.columns if c != "text"]
+    found = _dedup(docs, F.struct(*others).alias("_row"), min_chars, batches)
+    return found.select(*("text" if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
+
+
 def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataFrame:
     """Drop every line that a document with a smaller id holds too.
 
@@ -78,8 +85,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     Returns ``doc_id, n_lines, n_dropped, text`` per row of ``docs``.  A null or
     empty text is one empty line; a text that loses all lines becomes empty.
     """
+    return _dedup(docs, F.lit(None).alias("_row"), min_chars, batches).drop("_row")
+
+
+def _dedup(docs: DataFrame, row: Column, min_chars: int, batches: int) -> DataFrame:
     spark = docs.sparkSession
-    rows = keyed(docs)
+    rows = keyed(docs, row)
     key = ascii_lower(F.btrim(F.col("_line"), F.lit(WHITE_SPACE)))
     lines = rows.select("_id", "_text_hash", F.posexplode(F.split("_text", "\n", -1)).alias("_pos", "_line")).select(
         "_id", "_text_hash", "_pos", key.alias("_key")).filter(F.char_length("_key") >= min_chars).select(
@@ -100,7 +111,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     return rows.join(dropped.hint("shuffle_hash"), ["_id", "_text_hash"], "left").select(
         public_id(), F.size(all_lines).cast("long").alias("n_lines"),
         F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("_drop").isNull(), F.col("_text")).otherwise(kept).alias("text"))
+        F.when(F.col("_drop").isNull(), F.col("_text")).otherwise(kept).alias("text"), "_row")
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

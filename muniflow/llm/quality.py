@@ -8,16 +8,16 @@ of them, block by block, and its most similar neighbours vote with their cosine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muniflow.llm.corpus import keyed, public_id, read
+from muniflow.llm.corpus import read
 
 SAMPLE = 3000
 BINS = 4096
@@ -98,21 +98,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbour
     return fit(counts, rows["_label"].to_numpy())
 
 
-def quality_scores(docs: DataFrame, model: Neighbours) -> DataFrame:
-    """``doc_id, score, text`` per row of ``docs``; 1 is the best score.
+def quality_scorer(spark: SparkSession, model: Neighbours) -> Callable[[Column], Column]:
+    """A function from a text column to scores between 0 and 1; higher is better.
 
     Null and empty texts get the share of good texts among the labelled ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for start in range(0, len(rows), BLOCK):
-                part = rows.iloc[start:start + BLOCK]
-                yield pd.DataFrame({"_id": part["_id"], "_text_hash": part["_text_hash"],
-                                    "score": shared.value.score(np.stack([features(t) for t in part["_text"]])).astype(float)})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        blocks = [texts.iloc[i:i + BLOCK] for i in range(0, len(texts), BLOCK)]
+        scores = [shared.value.score(np.stack([features(t or "") for t in block])) for block in blocks]
+        return pd.Series(np.concatenate(scores) if scores else [], dtype=float)
 
-    return keyed(docs).mapInPandas(score, "_id long, _text_hash long, score double").select(public_id(), "_text_hash", "score")
+    return score
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -124,4 +123,5 @@ def quality_report(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     """Quality scores of all rows of ``documents``, learned from the labels that are not held out."""
     docs = read(spark, folder, "documents")
     model = train(docs, read(spark, folder, "labels").filter(~held_out()))
-    return quality_scores(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", quality_scorer(spark, model)("text").alias("score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

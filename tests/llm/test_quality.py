@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from muniflow.llm.quality import quality_scores, train
+from muniflow.llm.quality import quality_scorer, train
 from tests.llm.rows import SCHEMA, frame
 
 
@@ -20,6 +20,10 @@ def texts(seed, n):
         yield i, " ".join(words), int(not bad)
 
 
+def quality_scores(docs, model):
+    return docs.select("doc_id", quality_scorer(docs.sparkSession, model)("text").alias("score"))
+
+
 def test_held_out_accuracy(spark):
     known, new = list(texts(1, 240)), list(texts(2, 120))
     labels = [(i, y, None) for i, _, y in known] + [(i, y, 0) for i, _, y in known[:9]] + [(5, 0, 0), (999, 1, 1), (None, 1, 0), (6, None, 0)]
