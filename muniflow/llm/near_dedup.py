@@ -8,8 +8,8 @@ What survives is decided on the full shingle sets.
 
 In a bucket of many classes every class first meets the two ends of the bucket.
 Links found that way join most of it, and only classes that are still in different
-components are then compared with one another, so dense groups of copies never
-become all of their pairs.
+components are then compared with one another, block by block, so dense groups of
+copies never become rows for all of their pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from muniflow.operators.joins import broadcast_if_small
 WORDS = 5
 BANDS, ROWS = 28, 5
 BATCH = 20
+BLOCK = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,6 +118,12 @@ def _similar(similarity: float):
     return verify
 
 
+def _texts(needed: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """One text for every class in ``needed``."""
+    return stored(rows.join(broadcast_if_small(needed), ["_id", "_text_hash"]).groupBy("_node").agg(
+        F.first("_text").alias("_text"), *(F.first(c).alias(c) for c in columns)), "class-texts")
+
+
 def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float, miss: float) -> DataFrame:
     """Those of ``pairs`` (``a, b``: class nodes) whose shingle sets are similar enough."""
     pair = "a long, b long"
@@ -125,41 +132,71 @@ def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: fl
         _likely(similarity, miss), pair), "likely-pairs")
     needed = likely.select(F.explode(F.array("a", "b")).alias("_node")).distinct().join(
         classes.select("_node", "_id", "_text_hash"), "_node")
-    texts = stored(rows.join(broadcast_if_small(needed), ["_id", "_text_hash"]).groupBy("_node").agg(
-        F.first("_text").alias("_text")), "pair-texts")
+    texts = _texts(needed, rows)
     return stored(likely.join(texts.toDF("b", "_tb"), "b").join(texts.toDF("a", "_ta"), "a").select(
         "a", "_ta", "b", "_tb").mapInPandas(_similar(similarity), pair), "links")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``_key, _node`` for every class and band, without classes that are alone in a bucket."""
+    """``_key, _band, _node`` for every class and band, without classes that are alone in a bucket."""
     width = 4 * ROWS
     keys = F.array(*(F.xxhash64(F.lit(i), F.substring("_signature", i * width + 1, width)) for i in range(BANDS)))
-    members = classes.select("_node", F.explode(keys).alias("_key"))
+    members = classes.select("_node", F.posexplode(keys).alias("_band", "_key"))
     ends = members.groupBy("_key").agg(F.min("_node").alias("_low"), F.max("_node").alias("_high")).filter("_low < _high")
     return members.join(ends, "_key")
 
 
-def _undecided(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, each from the first bucket they share.
-
-    Classes outside a bucket's largest component meet all others in it.
+def _compare_blocks(similarity: float, miss: float):
+    least = fewest_matches(BANDS * ROWS, similarity, miss)
+
+    def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between the open classes of a bucket and its other members, both in blocks."""
+        found: list[tuple[int, int]] = []
+        a, b = rows[rows["_open"]], rows[~rows["_open"]]
+        if len(a) and len(b):
+            sa, sb = (np.frombuffer(b"".join(x["_signature"]), np.uint32).reshape(len(x), BANDS, ROWS) for x in (a, b))
+            band, sets = int(rows["_band"].iloc[0]), [shingles(t) for t in b["_text"]]
+            sizes, others, groups = np.array([len(s) for s in sets]), b["_node"].to_numpy(), b["_component"].to_numpy()
+            for node, group, text, own in zip(a["_node"], a["_component"], a["_text"], sa, strict=True):
+                same = own == sb
+                # A pair is decided in the first bucket that it shares.
+                near = np.flatnonzero((groups != group) & (same.sum((1, 2)) >= least) & ~same[:, :band].all(2).any(1))
+                if len(near):
+                    mine = shingles(text)
+                    hashes = np.concatenate([sets[i] for i in near])
+                    hits = mine[np.minimum(np.searchsorted(mine, hashes), len(mine) - 1)] == hashes
+                    common = np.add.reduceat(hits, np.concatenate([[0], sizes[near].cumsum()[:-1]]), dtype=int)
+                    linked = near[common >= similarity * (len(mine) + sizes[near] - common)]
+                    found += [(node, x) for x in others[linked].tolist()]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return links
+
+
+def _links_between_components(buckets: DataFrame, links: DataFrame, classes: DataFrame, rows: DataFrame,
+                              similarity: float, miss: float) -> DataFrame:
+    """Links of classes that share a bucket but, by ``links``, no component.
+
+    Classes outside a bucket's largest component are open: they meet all others in
+    it.  Large buckets are dealt out in blocks, and only links leave a task.
     """
     components = connected_components(links, "a", "b").toDF("_node", "_component")
-    members = buckets.join(components, "_node", "left").withColumn("_component", F.coalesce("_component", "_node"))
+    members = buckets.drop("_low", "_high").join(components, "_node", "left").withColumn("_component", F.coalesce("_component", "_node"))
     sizes = members.groupBy("_key", "_component").count().groupBy("_key").agg(
-        F.max(F.struct("count", "_component"))["_component"].alias("_main"), F.count(F.lit(1)).alias("_components"))
-    open_members = members.join(sizes.filter("_components > 1").drop("_components"), "_key")
-    keys = open_members.groupBy("_node").agg(F.sort_array(F.collect_set("_key")).alias("_keys"))
-    open_members = stored(open_members.join(keys, "_node"), "open-buckets")
-    a = open_members.filter("_component != _main").select(
-        "_key", F.col("_node").alias("a"), F.col("_component").alias("_ca"), F.col("_keys").alias("_ka"), "_low", "_high")
-    b = open_members.select(F.col("_key").alias("_same"), F.col("_node").alias("b"), F.col("_component").alias("_cb"), F.col("_keys").alias("_kb"), "_main")
-    new = (F.col("_ca") != F.col("_cb")) & ((F.col("_cb") == F.col("_main")) | (F.col("a") < F.col("b")))
-    tried = F.col("a").isin(F.col("_low"), F.col("_high")) | F.col("b").isin(F.col("_low"), F.col("_high"))
-    first = F.array_intersect("_ka", "_kb")[0] == F.col("_key")
-    return a.join(b, (F.col("_key") == F.col("_same")) & new & ~tried & first).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.max(F.struct("count", "_component")).alias("_main"), F.sum("count").alias("_all"))
+    mixed = sizes.filter(F.col("_main.count") < F.col("_all")).select(
+        "_key", F.col("_main._component").alias("_main"), F.ceil(F.col("_all") / BLOCK).cast("int").alias("_b"),
+        F.ceil((F.col("_all") - F.col("_main.count")) / BLOCK).cast("int").alias("_a"))
+    members = members.join(mixed, "_key")
+    own = lambda n: F.array(F.pmod(F.xxhash64("_node"), n).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    columns = ["_key", "_band", "_node", "_component"]
+    dealt = members.filter("_component != _main").select(*columns, F.lit(True).alias("_open"), own(F.col("_a"))[0].alias("_i"), F.explode(every("_b")).alias("_j")).unionByName(
+        members.select(*columns, F.lit(False).alias("_open"), F.explode(every("_a")).alias("_i"), own(F.col("_b"))[0].alias("_j")))
+    dealt = stored(dealt, "open-buckets")
+    needed = dealt.select("_node").distinct().join(classes, "_node").select("_node", "_id", "_text_hash", "_signature")
+    texts = _texts(needed, rows, "_signature")
+    return stored(dealt.join(texts, "_node").groupBy("_key", "_i", "_j").applyInPandas(
+        _compare_blocks(similarity, miss), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-4) -> DataFrame:
@@ -182,7 +219,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-
     ends = buckets.select("_node", F.explode(F.array("_low", "_high")).alias("_end")).filter("_node != _end").select(
         F.least("_node", "_end").alias("a"), F.greatest("_node", "_end").alias("b")).distinct()
     links = _links(ends, classes, rows, similarity, miss)
-    links = links.unionByName(_links(_undecided(buckets, links), classes, rows, similarity, miss))
+    links = links.unionByName(_links_between_components(buckets, links, classes, rows, similarity, miss))
     groups = classes.join(connected_components(links, "a", "b").toDF("_node", "_component"), "_node").select(
         "_class", "_component", "_id")
     smallest = groups.groupBy("_component").agg(F.min("_id").alias("_smallest"))

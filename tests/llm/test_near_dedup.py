@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from muniflow.llm import near_dedup
 from muniflow.llm.near_dedup import BANDS, ROWS, fewest_matches, near_duplicates, shingles, signature
 from tests.llm.rows import SCHEMA, corpus, frame
 
@@ -56,7 +57,8 @@ def near_copies(seed, n):
     return [(10_000 + i, " ".join(t), "s", "x") for i, t in enumerate(texts)]
 
 
-def test_groups_equal_all_pairs(spark):
+def test_groups_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 9)
     rows = corpus(5) + near_copies(1, 80)
     got = near_duplicates(frame(spark, rows)).drop("_text_hash")
     assert Counter(map(tuple, got.collect())) == expected(rows)
