@@ -2,21 +2,21 @@
 
 Sorting every suffix of a corpus moves many times its size, so only sampled
 suffixes are sorted into buckets.  Every window of ``length`` bytes is filed under
-the smallest hashed q-gram in it; equal windows pick the same one, wherever they
+the q-gram of lowest rank in it; equal windows pick the same one, wherever they
 stand.  Neighbouring windows with the same pick form a run.  The buckets of equal
-q-grams are refined by what stands around them: runs whose whole surroundings occur
-twice are settled at once, buckets with one kind of surroundings hold no other
-repeats, and only in the rest are single windows compared, where one run speaks for
-all that are equal.
+q-grams are then refined: runs whose whole surroundings occur twice are settled at
+once, buckets with one kind of surroundings hold no other repeats, and the rest is
+split into shorter runs, which go to buckets by the longer string that all of their
+windows share.  The last runs are single windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,31 +25,24 @@ from muniflow.operators.joins import broadcast_if_small
 
 LENGTH = 400
 GRAM = 32
-_HIGH = np.uint64(0xFFFFFFFF00000000)
+STEP = 24
+_MIX = np.uint32(0x9E3779B1)
+_DOCUMENT = ["_id", "_text_hash"]
+_PIECE = "_id long, _text_hash long, _first int, _last int, _at int, _bucket long, _kind binary"
 
 
-@cache
-def _powers(seed: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, those of its inverse, and a random value per byte."""
-    rng = np.random.default_rng(seed)
-    base = int(rng.integers(2**62)) * 4 + 3
-    steps = [np.full(2**bits, x, np.uint64) for x in (base, pow(base, -1, 2**64))]
-    for s in steps:
-        s[0] = 1
-    return *(np.multiply.accumulate(s) for s in steps), rng.integers(0, 2**64, 256, np.uint64)
-
-
-class Substrings:
-    """64-bit hashes of any substrings of ``data``."""
-
-    def __init__(self, data: np.ndarray, seed: int):
-        up, self._down, values = _powers(seed, max(len(data), 2**16).bit_length())
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up[:len(data)])])
-
-    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        mixed = (self._sums[end] - self._sums[start]) * self._down[start]
-        mixed ^= mixed >> np.uint64(32)
-        return mixed * np.uint64(0x9E3779B97F4A7C15)
+def gram_ranks(data: np.ndarray) -> np.ndarray:
+    """A pseudo-random number for the ``GRAM`` bytes from each position on."""
+    ranks = data.astype(np.uint32) + np.uint32(1)
+    span = 1
+    while span < GRAM:
+        left = ranks[:-span] * _MIX
+        left ^= left >> np.uint32(15)
+        left *= _MIX
+        left += ranks[span:]
+        ranks, span = left, 2 * span
+    ranks ^= ranks >> np.uint32(16)
+    return ranks * _MIX
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,47 +54,55 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def runs_of(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First and last window of each run, its q-gram's hash, and two hashes of its surroundings."""
-    if len(data) < length:
-        return (np.zeros(0, np.int64),) * 5
-    one, two = Substrings(data, 1), Substrings(data, 2)
-    at = np.arange(len(data) - GRAM + 1)
-    grams = one.hash(at, at + GRAM)
-    picked = smallest_in_windows((grams & _HIGH) | at.astype(np.uint64), length - GRAM + 1) & ~_HIGH
+def runs_of(data: np.ndarray, length: int) -> np.ndarray:
+    """First window, last window and picked position of each run, one run per row."""
+    ranks = gram_ranks(data).astype(np.uint64) << np.uint64(32)
+    ranks |= np.arange(len(ranks), dtype=np.uint64)
+    picked = smallest_in_windows(ranks, length - GRAM + 1).astype(np.uint32)
     first = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
-    last = np.concatenate([first[1:], [len(picked)]]) - 1
-    gram = picked[first].astype(np.int64)
-    place = ((gram - first) * 2**20 + (last - first)).astype(np.uint64)  # where the q-gram stands in the surroundings
-    around = [h.hash(first, last + length) ^ (place * np.uint64(0xD6E8FEB86659FD93)) for h in (one, two)]
-    return first, last, grams[gram].view(np.int64), *(x.view(np.int64) for x in around)
+    return np.stack([first, np.append(first[1:], len(picked)) - 1, picked[first]], axis=1).astype(np.int64)
 
 
-def _bytes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+def split(runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``runs`` cut wherever the distance to the picked position is a multiple of ``width``, and those multiples."""
+    first, last, at = runs.T
+    low = (at - last) // width
+    n = (at - first) // width - low + 1
+    first, last, at = np.repeat(runs, n, axis=0).T
+    part = np.arange(n.sum()) - np.repeat(n.cumsum() - n - low, n)
+    return np.stack([np.maximum(first, at - (part + 1) * width + 1), np.minimum(last, at - part * width), at], axis=1), part
 
 
-def _runs(length: int):
+def _pieces(length: int, width: int):
+    """Runs of up to ``width`` windows with their bucket (what all windows share) and kind (what they cover)."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc, key, text in zip(rows["_id"], rows["_text_hash"], rows["_text"], strict=True):
-                first, last, gram, a, b = runs_of(_bytes(text), length)
-                if len(first):
-                    yield pd.DataFrame({"_id": doc, "_text_hash": key, "_first": first, "_last": last, "_gram": gram, "_a": a, "_b": b})
+            ids, places, buckets, kinds = [], [], [], []
+            known = rows["_runs"] if "_runs" in rows else [None] * len(rows)
+            for doc, key, text, runs in zip(rows["_id"], rows["_text_hash"], rows["_text"], known, strict=True):
+                data = text.encode("utf-8", "surrogatepass")
+                runs = runs_of(np.frombuffer(data, np.uint8), length) if runs is None else np.stack(runs).astype(np.int64)
+                runs, parts = split(runs, width)
+                ids.append((doc, key, len(runs)))
+                places.append(runs)
+                for (first, last, at), part in zip(runs.tolist(), parts.tolist(), strict=True):
+                    shared = data[at - part * width:at - (part + 1) * width + 1 + length]
+                    buckets.append(xxhash.xxh3_64_intdigest(shared, part))
+                    kinds.append(xxhash.xxh3_128_digest(data[first:last + length], (at - first) * length + last - first))
+            if ids:
+                docs, keys, n = (np.array(x, np.int64) for x in zip(*ids, strict=True))
+                first, last, at = np.concatenate(places).T
+                yield pd.DataFrame({"_id": docs.repeat(n), "_text_hash": keys.repeat(n), "_first": first, "_last": last, "_at": at,
+                                    "_bucket": np.array(buckets, np.uint64).view(np.int64), "_kind": kinds})
     return find
 
 
-def _windows(length: int):
-    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for doc, key, text, runs in zip(rows["_id"], rows["_text_hash"], rows["_text"], rows["_runs"], strict=True):
-                own = Substrings(_bytes(text), 2)
-                first, last, gram = (np.array([r[c] for r in runs], np.int64) for c in ("_first", "_last", "_gram"))
-                sizes = last - first + 1
-                start = np.arange(sizes.sum()) + np.repeat(first - (sizes.cumsum() - sizes), sizes)
-                yield pd.DataFrame({"_id": doc, "_text_hash": key, "_first": np.repeat(first, sizes), "_at": start,
-                                    "_gram": np.repeat(gram, sizes), "_window": own.hash(start, start + length).view(np.int64)})
-    return hash_windows
+def _unsettled(kinds: DataFrame) -> DataFrame:
+    """One run of each kind in buckets of several kinds, as a list per document."""
+    mixed = kinds.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_kinds"), F.min("_copies").alias("_fewest")).filter(
+        "_kinds > 1 and _fewest = 1").select("_bucket")
+    return stored(kinds.join(mixed, "_bucket").select("_run.*").groupBy(*_DOCUMENT).agg(
+        F.collect_list(F.array("_first", "_last", "_at")).alias("_runs")), "unsettled-runs")
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,27 +131,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     are copies of each other.
     """
     rows = keyed(docs)
-    run = ["_id", "_text_hash", "_first"]
-    runs = stored(rows.select("_id", "_text_hash", "_text").filter(F.octet_length("_text") >= length).mapInPandas(
-        _runs(length), "_id long, _text_hash long, _first long, _last long, _gram long, _a long, _b long"), "runs")
-    kinds = stored(runs.groupBy("_gram", "_a", "_b").agg(
-        F.count(F.lit(1)).alias("_copies"), F.min(F.struct(*run, "_last")).alias("_run")), "kinds")
-    repeated = runs.join(kinds.filter("_copies > 1").select("_gram", "_a", "_b"), ["_gram", "_a", "_b"]).select(
-        "_id", "_text_hash", F.col("_first").alias("_from"), (F.col("_last") + length).alias("_to"))
-    mixed = kinds.groupBy("_gram").agg(F.count(F.lit(1)).alias("_kinds"), F.min("_copies").alias("_fewest")).filter(
-        "_kinds > 1 and _fewest = 1").select("_gram")
-    unsettled = kinds.join(mixed, "_gram").select("_run.*", "_gram").groupBy("_id", "_text_hash").agg(
-        F.collect_list(F.struct("_first", "_last", "_gram")).alias("_runs"))
-    windows = stored(rows.dropDuplicates(["_id", "_text_hash"]).join(broadcast_if_small(stored(unsettled, "unsettled-runs")), ["_id", "_text_hash"]).select(
-        "_id", "_text_hash", "_text", "_runs").mapInPandas(
-        _windows(length), "_id long, _text_hash long, _first long, _at long, _gram long, _window long"), "windows")
-    twice = windows.groupBy("_gram", "_window").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    # Windows of one run overlap, so the outermost two bound what they cover together.
-    single = windows.join(twice, ["_gram", "_window"]).groupBy(*run).agg(
-        F.min("_at").alias("_from"), (F.max("_at") + length).alias("_to")).drop("_first")
-    spans = stored(repeated.unionByName(single).groupBy("_id", "_text_hash").agg(
-        F.collect_set(F.struct("_from", "_to")).alias("_spans")), "spans")
-    return rows.join(broadcast_if_small(spans), ["_id", "_text_hash"], "left").select("_id", "_text_hash", "_text", "_spans").mapInPandas(
+    texts, found = rows.filter(F.octet_length("_text") >= length), None
+    for width in (length - GRAM + 1, STEP, 1):
+        pieces = stored(texts.mapInPandas(_pieces(length, width), _PIECE), "pieces")
+        shared = pieces.groupBy("_bucket").count().filter("count > 1").select("_bucket")
+        pieces = stored(pieces.join(shared, "_bucket"), "shared-pieces")
+        kinds = stored(pieces.groupBy("_bucket", "_kind").agg(
+            F.count(F.lit(1)).alias("_copies"), F.min(F.struct(*_DOCUMENT, "_first", "_last", "_at")).alias("_run")), "kinds")
+        repeated = pieces.join(kinds.filter("_copies > 1").select("_bucket", "_kind"), ["_bucket", "_kind"]).select(
+            *_DOCUMENT, F.col("_first").alias("_from"), (F.col("_last") + length).alias("_to"))
+        found = found.unionByName(repeated) if found else repeated
+        if width > 1:
+            texts = rows.join(broadcast_if_small(_unsettled(kinds)), _DOCUMENT)
+    spans = stored(found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("_from", "_to")).alias("_spans")), "spans")
+    return rows.join(broadcast_if_small(spans), _DOCUMENT, "left").select(*_DOCUMENT, "_text", "_spans").mapInPandas(
         _cut, "_id long, _text_hash long, n_bytes long, n_removed long, n_spans long, kept binary").select(
         public_id(), "n_bytes", "n_removed", "n_spans", "kept")
 
