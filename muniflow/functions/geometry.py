@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
+from muniflow.functions.binding import let
 from pyspark.sql import types as T
 
 SRID = 25833
@@ -123,42 +125,45 @@ def multipolygon_contains(px: Column, py: Column, polygons: Column) -> Column:
     return F.exists(polygons, lambda p: polygon_contains(px, py, p))
 
 
+def _ring_contains(outer: Column, ring: Column) -> Column:
+    """Whether no vertex of ``ring`` is outside ``outer`` and some part of it is strictly inside."""
+    def place(x: Column, y: Column) -> Column:
+        return ring_locate(x, y, outer)
+
+    def middle(v: Column, i: Column) -> Column:
+        after = F.get(ring, i + 1)
+        return F.coalesce(place((v["x"] + after["x"]) / 2, (v["y"] + after["y"]) / 2), F.lit(0))
+
+    return F.forall(ring, lambda v: place(v["x"], v["y"]) >= 0) & (
+        F.exists(ring, lambda v: place(v["x"], v["y"]) > 0) | F.exists(F.transform(ring, middle), lambda m: m > 0))
+
+
 def rings_to_polygons(rings: Column) -> Column:
     """Group shapefile rings into polygons.
 
     Each clockwise ring starts a polygon, in stored order.  Each counter-clockwise
     ring becomes a hole of the smallest clockwise ring of the same record that
-    contains its first vertex; holes follow their outer ring in stored order.  A
+    contains it; holes follow their outer ring in stored order.  A
     counter-clockwise ring that no clockwise ring contains is kept as a polygon
     of its own, after the others, so that no part of the shape is lost.
     """
-    n = F.size(rings)
-    idx = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: i < n)
-    areas = F.transform(rings, ring_signed_area)
-    outers = F.filter(idx, lambda i: areas[i] < 0)
-    holes = F.filter(idx, lambda i: areas[i] >= 0)
-
-    def owner(h: Column) -> Column:
-        candidates = F.filter(
-            outers, lambda o: ring_locate(rings[h][0]["x"], rings[h][0]["y"], rings[o]) >= 0)
-        best = F.aggregate(
-            candidates,
-            F.struct(F.lit(None).cast("double").alias("a"), F.lit(-1).alias("o")),
-            lambda acc, o: F.when(acc["a"].isNull() | (F.abs(areas[o]) < acc["a"]),
-                                  F.struct(F.abs(areas[o]).alias("a"), o.alias("o"))).otherwise(acc),
-        )
-        return best["o"]
-
-    owners = F.transform(holes, lambda h: F.struct(h.alias("h"), owner(h).alias("o")))
-    polys = F.transform(
-        outers,
-        lambda o: F.concat(
-            F.array(rings[o]),
-            F.transform(F.filter(owners, lambda p: p["o"] == o), lambda p: rings[p["h"]]),
-        ),
-    )
-    orphans = F.transform(F.filter(owners, lambda p: p["o"] < 0), lambda p: F.array(rings[p["h"]]))
-    return F.when(rings.isNotNull(), F.concat(polys, orphans))
+    sized = F.transform(rings, lambda r, i: F.struct(r.alias("ring"), ring_signed_area(r).alias("area"), i.alias("i")))
+
+    def assigned(all_rings: Column) -> Column:
+        outers = F.filter(all_rings, lambda r: r["area"] < 0)
+        holes = F.filter(all_rings, lambda r: r["area"] >= 0)
+        return let(outers, lambda outer: F.struct(outer.alias("outers"), F.transform(holes, lambda h: F.struct(
+            h["ring"].alias("ring"),
+            F.array_min(F.transform(F.filter(outer, lambda o: _ring_contains(o["ring"], h["ring"])), lambda o: F.struct(
+                F.abs(o["area"]).alias("area"), o["i"].alias("i"))))["i"].alias("owner"))).alias("holes")))
+
+    def polygons(parts: Column) -> Column:
+        return F.concat(
+            F.transform(parts["outers"], lambda o: F.concat(F.array(o["ring"]), F.transform(
+                F.filter(parts["holes"], lambda h: h["owner"] == o["i"]), lambda h: h["ring"]))),
+            F.transform(F.filter(parts["holes"], lambda h: h["owner"].isNull()), lambda h: F.array(h["ring"])))
+
+    return F.when(rings.isNotNull(), let(let(sized, assigned), polygons))
 
 
 def bbox(polygons: Column) -> Column:

@@ -64,9 +64,8 @@ def group_key(name: Column) -> Column:
     Other characters and leading or trailing ``_`` stay.
     """
     k = F.translate(F.lower(name), " ,/", "___")
-    # Spellings of the German special letters in keys, in the order applied.
-    for letter, spelled in (("ä", "ae"), ("Ä", "Ae"), ("ö", "oe"), ("Ö", "Oe"),
-                            ("ü", "ue"), ("Ü", "Ue"), ("ß", "ss")):
+    # German letters that keys spell out.
+    for letter, spelled in {"ä": "ae", "ö": "oe", "ü": "ue", "ß": "ss"}.items():
         k = F.replace(k, F.lit(letter), F.lit(spelled))
     return F.regexp_replace(k, "_{2,}", "_")
 
@@ -83,7 +82,12 @@ def _code_point(ref: Column) -> Column:
 
 
 def xml_unescape(c: Column) -> Column:
-    """Decode the predefined XML entities and numeric character references."""
+    """Decode the predefined XML entities and numeric character references, each once."""
+    return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "&amp;"), _unescape_part), "&")).otherwise(c)
+
+
+def _unescape_part(c: Column) -> Column:
+    """Decode everything but ``&amp;``."""
     out = c
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
         out = F.replace(out, F.lit(entity), F.lit(char))
@@ -92,8 +96,7 @@ def xml_unescape(c: Column) -> Column:
         out,
         lambda acc, ref: F.replace(acc, F.concat(F.lit("&#"), ref, F.lit(";")), _code_point(ref)),
     )
-    out = F.when(out.contains("&#"), numeric).otherwise(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    return F.when(out.contains("&#"), numeric).otherwise(out)
 
 
 def decode_latin1(c: Column) -> Column:

@@ -460,13 +460,13 @@ def responsible_group_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subcategories that a tenant's newer file adds or drops compared with its previous file."""
-    rows = normalize_rows(read_table(spark, base_dir, "category_rows")).filter(
-        (F.col("kind") == "sub") & F.col("main_line_no").isNotNull())
+    table = read_table(spark, base_dir, "category_rows")
+    rows = normalize_rows(table).filter((F.col("kind") == "sub") & F.col("main_line_no").isNotNull())
     tenant = F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)
     rows = _match_keys(rows).withColumn("tenant", tenant)
     idents = rows.groupBy("tenant", "source_file", "kt", "kn", "ks").agg(
         F.min_by(F.struct("main_type", "main_name", "name"), "line_no").alias("s"))
-    files = rows.select("tenant", "source_file").distinct()
+    files = table.select(tenant.alias("tenant"), "source_file").distinct()
     w = Window.partitionBy("tenant").orderBy("source_file")
     pairs = files.select("tenant", F.col("source_file").alias("new_file"),
                          F.lag("source_file").over(w).alias("old_file")).filter(F.col("old_file").isNotNull())
@@ -488,8 +488,8 @@ def category_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _name_tokens(name: Column) -> Column:
-    """Distinct lower-case words of three or more letters or digits."""
-    return F.array_distinct(F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) >= 3))
+    """Distinct lower-case words of letters and digits."""
+    return F.array_distinct(F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"), lambda t: t != ""))
 
 
 def suggest_groups(labelled: DataFrame, targets: DataFrame, k: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ document text and decoded with column expressions, so parsing runs inside
 Spark's generated code on every executor.  Prefixes are fixed by the service
 (``dvg:`` features, ``gml:`` geometry, ``ows:`` errors); namespace URIs are not
 looked at.  Coordinates must be 2-D ``gml:posList``; other coordinate forms
-yield rings without vertices.
+fail the query.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muniflow.functions import geometry as G
+from muniflow.functions.binding import let
 from muniflow.functions.text import xml_unescape
 
 FEATURE_TYPES = ("dvg:aemter", "dvg:gemeinden", "dvg:kreise")
@@ -61,21 +62,23 @@ def _element_text(feature: Column, name: str) -> Column:
 
 def _pos_list(text: Column) -> Column:
     """``x y x y ...`` text as an array of vertices."""
-    nums = F.filter(F.split(text, r"\s+"), lambda s: s != "")
-    n = F.size(nums)
-    return F.transform(
-        F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: (i % 2 == 0) & (i + 1 < n)),
+    return let(F.filter(F.split(text, r"\s+"), lambda s: s != ""), lambda nums: F.transform(
+        F.filter(F.sequence(F.lit(0), F.greatest(F.size(nums) - 1, F.lit(0))), lambda i: (i % 2 == 0) & (i + 1 < F.size(nums))),
         lambda i: F.struct(nums[i].cast("double").alias("x"), nums[i + 1].cast("double").alias("y")),
-    )
+    ))
 
 
 def feature_polygons(feature: Column) -> Column:
-    """Every ``gml:Polygon`` inside the feature in document order: exterior ring, then interior rings."""
+    """Every ``gml:Polygon`` inside the feature in document order: exterior ring, then interior rings.
+
+    Rings must be written as ``gml:posList``; any other form of coordinates fails the query.
+    """
     polys = F.regexp_extract_all(feature, F.lit(_POLYGON_RE), 0)
-    return F.transform(polys, lambda p: F.concat(
-        F.array(_pos_list(F.regexp_extract(p, _EXTERIOR_RE, 1))),
-        F.transform(F.regexp_extract_all(p, F.lit(_INTERIOR_RE), 1), _pos_list),
-    ))
+    return F.transform(polys, lambda p: F.when(
+        p.rlike(r"<gml:(pos|coordinates)[\s>]"), F.raise_error(F.lit("polygon without gml:posList"))).otherwise(F.concat(
+            F.array(_pos_list(F.regexp_extract(p, _EXTERIOR_RE, 1))),
+            F.transform(F.regexp_extract_all(p, F.lit(_INTERIOR_RE), 1), _pos_list),
+        )))
 
 
 def scan_gml_features(responses: DataFrame, with_geometry: bool = True) -> DataFrame:
