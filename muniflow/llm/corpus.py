@@ -7,8 +7,6 @@ rows get one result row each, and further columns are left alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +53,6 @@ def without_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(stored(gone, "dropped-rows")), same, "left_anti")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 

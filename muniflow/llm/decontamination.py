@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muniflow.llm.corpus import ascii_lower, keyed, let, public_id, read, stored
+from muniflow.functions.binding import let
+from muniflow.llm.corpus import ascii_lower, keyed, public_id, read, stored
 from muniflow.operators.joins import broadcast_if_small
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muniflow.llm.corpus import WHITE_SPACE, ascii_lower, keyed, let, public_id, read, stored
+from muniflow.functions.binding import let
+from muniflow.llm.corpus import WHITE_SPACE, ascii_lower, keyed, public_id, read, stored
 from muniflow.session import scratch_path
 
 KEY = ["_h1", "_h2"]

@@ -225,8 +225,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-
     smallest = groups.groupBy("_component").agg(F.min("_id").alias("_smallest"))
     grouped = groups.join(smallest, "_component").select("_class", "_smallest")
     alone = classes.select("_class", F.col("_id").alias("_own"))
-    found = sketches.drop("_signature").join(alone.join(grouped, "_class", "left").select(
-        "_class", F.coalesce("_smallest", "_own").alias("_component")), "_class", "left").withColumn(
+    # Stored, so that Spark can split a class of many copies in the join.
+    components = stored(alone.join(grouped, "_class", "left").select(
+        "_class", F.coalesce("_smallest", "_own").alias("_component")), "components")
+    found = sketches.drop("_signature").join(components, "_class", "left").withColumn(
         "_component", F.coalesce("_component", "_id"))
     return found.select(public_id(), "n_shingles", public_id("_component").alias("component_id"),
                         (F.col("_id") == F.col("_component")).alias("kept"), "_text_hash")

@@ -99,8 +99,8 @@ def _pieces(length: int, width: int):
 
 def _unsettled(kinds: DataFrame) -> DataFrame:
     """One run of each kind in buckets of several kinds, as a list per document."""
-    mixed = kinds.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_kinds"), F.min("_copies").alias("_fewest")).filter(
-        "_kinds > 1 and _fewest = 1").select("_bucket")
+    mixed = stored(kinds.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_kinds"), F.min("_copies").alias("_fewest")).filter(
+        "_kinds > 1 and _fewest = 1").select("_bucket"), "mixed-buckets")
     return stored(kinds.join(mixed, "_bucket").select("_run.*").groupBy(*_DOCUMENT).agg(
         F.collect_list(F.array("_first", "_last", "_at")).alias("_runs")), "unsettled-runs")
 
@@ -134,7 +134,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts, found = rows.filter(F.octet_length("_text") >= length), None
     for width in (length - GRAM + 1, STEP, 1):
         pieces = stored(texts.mapInPandas(_pieces(length, width), _PIECE), "pieces")
-        shared = pieces.groupBy("_bucket").count().filter("count > 1").select("_bucket")
+        # Stored, so that Spark can split a hot bucket in the join.
+        shared = stored(pieces.groupBy("_bucket").count().filter("count > 1").select("_bucket"), "shared-buckets")
         pieces = stored(pieces.join(shared, "_bucket"), "shared-pieces")
         kinds = stored(pieces.groupBy("_bucket", "_kind").agg(
             F.count(F.lit(1)).alias("_copies"), F.min(F.struct(*_DOCUMENT, "_first", "_last", "_at")).alias("_run")), "kinds")
