@@ -82,7 +82,10 @@ def _on_segment(ax, ay, bx, by, cx, cy):
 
 
 def _pieces_inside(ea: np.ndarray, eb: np.ndarray, region_b) -> bool:
-    """True when some piece of an edge of ``ea``, cut at the vertices of ``eb`` on it, lies inside ``region_b``."""
+    """True when some piece of an edge of ``ea``, cut at the vertices of ``eb`` on it, lies inside ``region_b``.
+
+    Pieces that run along an edge of ``eb`` are border; rounding their midpoints could move them inside.
+    """
     mids = []
     bv = eb[:, 0:2]
     for ax, ay, bx, by in ea:
@@ -94,6 +97,10 @@ def _pieces_inside(ea: np.ndarray, eb: np.ndarray, region_b) -> bool:
             ts += list(((bv[on, 0] - ax) * dx + (bv[on, 1] - ay) * dy) / (dx * dx + dy * dy))
         ts = np.unique(np.clip(np.asarray(ts), 0.0, 1.0))
         m = (ts[:-1] + ts[1:]) / 2.0
+        along = eb[(o == 0) & (_orient(ax, ay, bx, by, eb[:, 2], eb[:, 3]) == 0)]
+        if len(along):
+            ends = np.sort(((along.reshape(-1, 2, 2) - [ax, ay]) @ [dx, dy]) / (dx * dx + dy * dy), axis=1)
+            m = m[~((ends[:, :1] < m) & (m < ends[:, 1:])).any(axis=0)]
         mids.append(np.column_stack([ax + m * dx, ay + m * dy]))
     if not mids:
         return False

@@ -36,3 +36,14 @@ def test_adjacency_job(spark):
     df = spark.createDataFrame(rows, "id long, geom struct<srid:int,polygons:array<array<array<struct<x:double,y:double>>>>>")
     got = sorted(tuple(r) for r in polygon_adjacency(df, cell_size=1.5).collect())
     assert got == [(1, 2, False), (2, 3, True)]
+
+
+def test_triangles_that_share_a_slanted_border_do_not_overlap():
+    rng = np.random.default_rng(3)
+    for _ in range(400):
+        a, b = rng.uniform([3.8e5, 5.9e6], [3.9e5, 5.91e6], (2, 2))
+        side = np.array([a[1] - b[1], b[0] - a[0]]) * rng.uniform(0.2, 1)
+        left, right = (a + b) / 2 + side, (a + b) / 2 - side
+        one, two = [[np.array([a, b, left, a])]], [[np.array([b, a, right, b])]]
+        assert relation(one, two) == (True, False)
+        assert relation(one, [[np.array([a, b, (left + a) / 2 + side / 9, a])]]) == (True, True)
