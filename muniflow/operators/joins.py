@@ -15,18 +15,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def count_rows_bounded(df: DataFrame, limit: int) -> int:
-    """Row count of ``df``, stopping early once it exceeds ``limit``."""
-    return df.limit(limit + 1).count()
+def fits_broadcast(df: DataFrame, max_rows: int = 200_000, max_bytes: int = 64 << 20) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of texts, arrays and structs.
+
+    The bytes are those of the values written as JSON.  Counting stops once there are too many rows.
+    """
+    kinds = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    wide = [f.name for f in df.schema if isinstance(f.dataType, kinds)]
+    size = F.octet_length(F.to_json(F.struct(*wide))) if wide else F.lit(0)
+    rows, total = df.select(size.cast("long").alias("_size")).limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("_size"), F.lit(0))).first()
+    return rows <= max_rows and total <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows."""
-    if count_rows_bounded(df, max_rows) <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Hint a broadcast only after checking the rows and bytes of ``df``."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
@@ -34,13 +41,13 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
                    salt_seed: Sequence[Column] | None = None, broadcast_rows: int = 200_000) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys``, splitting hot keys of ``big`` into buckets.
 
-    When ``small`` has at most ``broadcast_rows`` rows it is simply broadcast.
+    When ``small`` has at most ``broadcast_rows`` rows and fits in memory it is simply broadcast.
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).  ``salt_seed``
     are the columns hashed to pick a row's bucket; by default all columns of
     ``big``, so identical rows land together and the choice is reproducible.
     """
     keys = list(keys)
-    if count_rows_bounded(small, broadcast_rows) <= broadcast_rows:
+    if fits_broadcast(small, broadcast_rows):
         # A broadcast join never moves the large side, so hot keys cost nothing extra.
         return big.join(F.broadcast(small), keys, how)
     per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from muniflow.operators.joins import skew_safe_join
+from muniflow.operators.joins import fits_broadcast, skew_safe_join
 
 
 def test_salted_and_broadcast_paths_equal_plain_join(spark):
@@ -16,3 +16,11 @@ def test_salted_and_broadcast_paths_equal_plain_join(spark):
     assert sorted(skew_safe_join(big, small, ["k"]).collect()) == plain
     left = skew_safe_join(big, small.filter("k > 0"), ["k"], "left", min_hot_rows=100, broadcast_rows=0)
     assert left.count() == big.join(small.filter("k > 0"), "k", "left").count()
+
+
+def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
+    ids = spark.range(100)
+    assert fits_broadcast(ids, max_rows=100) and not fits_broadcast(ids, max_rows=99)
+    texts = ids.select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    assert fits_broadcast(texts, max_bytes=200_000) and not fits_broadcast(texts, max_bytes=90_000)
+    assert fits_broadcast(texts.filter("false"))
