@@ -199,11 +199,12 @@ def _by_name(rows: DataFrame, streets: DataFrame) -> _Parts:
     """Addresses and street lines when an address attaches to every street of its name.
 
     All streets of one name receive the same address rows in the same order, so
-    the rows are ranked once per name (a distributed sort of the joined rows,
+    the rows are numbered once by name (a distributed sort of the joined rows,
     not of the multiplied table); each street's first id is the running total
-    of the rows of the streets before it; the multiplied rows are then produced
-    by one skew-safe join to the streets of their name, and each name's line is
-    built once and shared by its streets.
+    of the rows of the streets before it, and its shift leads from a row's number
+    to its id there; the multiplied rows are then produced by one skew-safe join
+    to the streets of their name, and each name's line is built once and shared by
+    its streets.
     """
     state = {}
 
@@ -215,15 +216,14 @@ def _by_name(rows: DataFrame, streets: DataFrame) -> _Parts:
     def addresses() -> DataFrame:
         r = ranked()
         per_name = r.groupBy("stn").agg(F.min("g").alias("g0"), F.count(F.lit(1)).alias("n"))
-        weighted = streets.join(per_name.select(F.col("stn").alias("name"), "n"), "name", "left") \
+        weighted = streets.join(per_name.withColumnRenamed("stn", "name"), "name", "left") \
             .withColumn("n", F.coalesce("n", F.lit(0)))
-        offsets = running_total(weighted.select("id", "name", "n"), [F.col("id").asc()], "n")
-        targets = offsets.filter(F.col("name").isNotNull()).select(
-            F.col("id").alias("street_id"), F.col("name").alias("stn"), "offset")
-        rows_ranked = r.join(per_name.select("stn", "g0"), "stn").withColumn("rank", F.col("g") - F.col("g0"))
-        attached = skew_safe_join(rows_ranked.select("stn", "rank", "house_number", "suffix", "geom"), targets,
-                                  ["stn"], salt_seed=[F.col("stn"), F.col("rank")])
-        return attached.select((F.col("offset") + F.col("rank") + 1).cast("long").alias("id"), "street_id",
+        offsets = running_total(weighted.select("id", "name", "g0", "n"), [F.col("id").asc()], "n")
+        targets = offsets.filter(F.col("g0").isNotNull()).select(
+            F.col("id").alias("street_id"), F.col("name").alias("stn"), (F.col("offset") - F.col("g0") + 1).alias("shift"))
+        attached = skew_safe_join(r.select("stn", "g", "house_number", "suffix", "geom"), targets,
+                                  ["stn"], salt_seed=[F.col("g")])
+        return attached.select((F.col("g") + F.col("shift")).cast("long").alias("id"), "street_id",
                                "house_number", "suffix", "geom")
 
     def lined() -> DataFrame:
@@ -244,7 +244,7 @@ def _by_district(rows: DataFrame, streets: DataFrame) -> _Parts:
         numbered = assign_ids(rows, [F.col("stn").asc(), F.col("district_id").asc(), *_point_order()])
         keys = streets.filter(F.col("name").isNotNull()).select(
             F.col("id").alias("street_id"), F.col("name").alias("stn"), "district_id")
-        return numbered.join(keys, ["stn", "district_id"]).select(
+        return skew_safe_join(numbered, keys, ["stn", "district_id"], salt_seed=[F.col("id")]).select(
             "id", "street_id", "house_number", "suffix", "geom")
 
     def lined() -> DataFrame:
@@ -376,12 +376,13 @@ def street_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return streets.select("id", F.size(pts).cast("int").alias("points"), G.line_length(pts).alias("length"))
 
 
-def coordinates(lines: DataFrame) -> DataFrame:
+def coordinates(lines: DataFrame, *columns: str) -> DataFrame:
+    """Point of every line, null unless both coordinates are given, beside ``columns``."""
     x = parse_decimal_comma(F.col("eee")) - F.lit(ZONE_PREFIX)
     y = parse_decimal_comma(F.col("nnn"))
     both = x.isNotNull() & y.isNotNull()
     return lines.dropDuplicates(["source_file", "line_no"]).select(
-        "source_file", "line_no", F.when(both, x).alias("x"), F.when(both, y).alias("y"))
+        "source_file", "line_no", F.when(both, x).alias("x"), F.when(both, y).alias("y"), *columns)
 
 
 def address_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -556,10 +557,9 @@ def sample_addresses_for_review(spark: SparkSession, base_dir: str, fraction: fl
 
 
 def _accepted_points(lines: DataFrame, districts: DataFrame) -> DataFrame:
-    accepted = accepted_lines(lines, address_violations(lines, districts))
-    pts = coordinates(accepted)
-    pots = accepted.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "pot")
-    return pts.filter(F.col("x").isNotNull()).join(pots, ["source_file", "line_no"])
+    """Located lines of accepted files with their district name, kept for several uses."""
+    accepted = accepted_lines(lines, materialize(address_violations(lines, districts)))
+    return materialize(coordinates(accepted, "pot").filter(F.col("x").isNotNull()))
 
 
 def address_district_by_location(spark: SparkSession, base_dir: str, cell_size: float = 2000.0) -> DataFrame:

@@ -24,13 +24,13 @@ def district_table(records: DataFrame) -> DataFrame:
     polygons by orientation (clockwise outer rings, counter-clockwise holes) and
     stamped with SRID 25833.  A record without a shape keeps a null geometry.
     """
-    shaped = records.select(
-        "source_file", "record_no",
-        decode_latin1(F.col("bezeich")).alias("name"),
+    numbered = assign_ids(records.select("source_file", "record_no", "bezeich", "rings"),
+                          [F.col("source_file").asc(), F.col("record_no").asc()])
+    # Shaped after the numbering, so that jobs which only use the names build no polygons.
+    return numbered.select(
+        "id", decode_latin1(F.col("bezeich")).alias("name"),
         F.when(F.col("rings").isNotNull(), G.multipolygon(G.rings_to_polygons(F.col("rings")))).alias("geom"),
-    )
-    return assign_ids(shaped, [F.col("source_file").asc(), F.col("record_no").asc()]) \
-        .select("id", "name", "geom", "source_file")
+        "source_file")
 
 
 def import_districts(spark: SparkSession, base_dir: str) -> DataFrame:
