@@ -1,6 +1,8 @@
 """Office upsert: key or name matches, rows created earlier in the run, and the
 component split used to avoid a sequential pass."""
 
+from random import Random
+
 from pyspark.sql import functions as F
 
 from muniflow.functions.geometry import MULTIPOLYGON_TYPE
@@ -81,6 +83,25 @@ def test_chains_match_the_sequential_model(spark):
     assert acts == model_actions
 
 
+def test_large_component_and_its_history_match_the_sequential_model(spark):
+    # Invented offices that share few keys and names, so that one chain holds them all.
+    rng = Random(3)
+    stored = [(i, 130720000 + rng.randrange(12), f"Amt {rng.choice('ABCDEFGH')}") for i in range(1, 9)]
+    feats = [(13072, rng.randrange(16), "Amt", rng.choice("ABCDEFGHIJKL")) for _ in range(150)]
+    result = managers.upsert_offices(managers.kept_offices(_responses(spark, [[_feature(*f) for f in feats]]), ["13072"]),
+                                     _stored(spark, stored))
+    named = [(int(f"{c}{k:04d}"), f"{a} {b}") for c, k, a, b in feats]
+    model_table, model_actions = _sequential(named, stored)
+    assert {r.id: [r.schluessel, r.name] for r in result.table.collect()} == model_table
+    trail = managers.upsert_history(result.actions, _stored(spark, stored)).orderBy("feature_no").collect()
+    assert [(r.action, r.id) for r in trail] == model_actions
+    now = {i: (k, n) for i, k, n in stored}
+    for row, new in zip(trail, named, strict=True):
+        assert (row.old_schluessel, row.old_name) == now.get(row.id, (None, None))
+        assert (row.new_schluessel, row.new_name) == new and row.new_geom is not None
+        now[row.id] = new
+
+
 def test_keys_and_names(spark):
     doc = [_feature(13072, " 12", "", "Nord"), _feature("", 5, "Amt", "X"), _feature(13072, "-7b", "Amt", "Y"),
            "<gml:featureMember><dvg:aemter><dvg:zugehoerig>13072</dvg:zugehoerig><dvg:gen>A &amp; B</dvg:gen>"
