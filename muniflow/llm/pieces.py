@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +39,15 @@ class PieceTransducer:
         if model.trainer_spec.model_type != 2 or rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             raise ValueError("only merge models that keep texts as they are can be compiled")
         self._ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}
+        self._codes = {piece: i.to_bytes(4, "little") for piece, i in self._ids.items()}
         self._scores = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self._ids):
             raise ValueError("pieces of this model reach over white space")
-        # An arc per piece; beginnings of pieces that are none themselves lead on to longer ones.
-        self._arcs = {p[:n]: p[:n] in self._ids for p in self._ids for n in range(1, len(p) + 1)}
+        # An arc per piece, as a trie over their characters.
+        self._arcs = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for piece in self._ids:
+            self._arcs.add_word(piece)
+        self._longest = max(map(len, self._ids))
         self._bytes = [0] * 256
         self._texts = [b""] * len(model.pieces)
         for i, piece in enumerate(model.pieces):
@@ -54,57 +60,75 @@ class PieceTransducer:
         self._weights: dict[str, dict[str, float]] = {}
         self._words = WordCache(lambda words: map(self._compose, words))
 
-    def _merge(self, symbols: list[str]) -> list[str]:
-        """Merge the neighbours that form the best piece until none do."""
-        while True:
-            best, at = -INFINITE, -1
-            for i in range(len(symbols) - 1):
-                score = self._scores.get(symbols[i] + symbols[i + 1], -INFINITE)
-                if score > best:
-                    best, at = score, i
-            if at < 0:
-                return symbols
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+    def _merge(self, text: str) -> list[str]:
+        """Merge the neighbours in ``text`` that form the best piece, the first of equals, until none do."""
+        symbols, scores, size = list(text), self._scores, len(text)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < size:
+                piece = symbols[left] + symbols[after[left]]
+                if piece in scores:
+                    heappush(waiting, (-scores[piece], left, piece))
+
+        for i in range(size):
+            offer(i)
+        while waiting:
+            _, left, piece = heappop(waiting)
+            right = after[left]
+            if symbols[left] and right < size and symbols[left] + symbols[right] == piece:
+                symbols[left], symbols[right], after[left] = piece, "", after[right]
+                if after[left] < size:
+                    before[after[left]] = left
+                offer(before[left])
+                offer(left)
+        return [s for s in symbols if s]
 
     def _boundary(self, left: str, right: str) -> float:
         """The weight of ``right`` after ``left``."""
-        stays = self._merge(list(left + right)) == ([left, right] if left else [right])
+        stays = self._merge(left + right) == ([left, right] if left else [right])
         weight = self._weights[left][right] = 0.0 if stays else INFINITE
         return weight
 
     def _shortest_path(self, word: str) -> list[str]:
-        """The pieces and uncovered characters on the only path through ``word`` of finite weight."""
-        arcs, last, size = self._arcs, ["", *[None] * len(word)], len(word)
-        for start in range(size):
-            left = last[start]
+        """The pieces and uncovered characters on the only path through ``word`` of finite weight.
+
+        Long pieces are tried first.  Only one piece can end a path of finite weight
+        at a position, so a position that leads nowhere is left for good.
+        """
+        path, dead, start, size = [""], set(), 0, len(word)
+        reach = self._arcs.longest_prefix
+        while start < size:
+            left = path[-1]
             weights = self._weights.setdefault(left, {})
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                covered = arcs.get(piece)
-                if covered is None:
-                    break
-                if covered and last[end] is None:
+            rest = word[start:start + self._longest]
+            for n in range(reach(rest), 0, -1):
+                piece = rest[:n]
+                if piece in self._ids and start + n not in dead:
                     weight = weights.get(piece)
                     if not (self._boundary(left, piece) if weight is None else weight):
-                        last[end] = piece
-            if word[start] not in self._ids:
-                last[start + 1] = word[start]
-        path = []
-        while size:
-            path.append(last[size])
-            size -= len(last[size])
-        return path[::-1]
+                        break
+            else:
+                piece = rest[0]
+                if piece in self._ids or start + 1 in dead:
+                    dead.add(start)
+                    start -= len(path.pop())
+                    continue
+            path.append(piece)
+            start += len(piece)
+        return path[1:]
 
     def _compose(self, word: str) -> bytes:
         """The ids of ``word``."""
         word = word.replace(" ", SPACE)
         # Runs of spaces are pieces of equal rank, which only merging in order can tell apart.
-        path = self._merge(list(word)) if SPACE * 2 in word else self._shortest_path(word)
-        ids = []
-        for piece in path:
-            own = self._ids.get(piece)
-            ids.extend([own] if own is not None else [self._bytes[b] for b in piece.encode("utf-8", "surrogatepass")])
-        return np.array(ids, "<i4").tobytes()
+        path = self._merge(word) if SPACE * 2 in word else self._shortest_path(word)
+        return b"".join([self._codes[p] if p in self._codes else self._spelled(p) for p in path])
+
+    def _spelled(self, char: str) -> bytes:
+        """The ids of the bytes of a character that no piece covers."""
+        return np.array([self._bytes[b] for b in char.encode("utf-8", "surrogatepass")], "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._words.encode(self._prefix + text) if text else b"", "<i4")

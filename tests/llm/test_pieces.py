@@ -19,7 +19,7 @@ def pieces():
 
 @pytest.mark.parametrize("text", [
     "", " ", "  ", "a  b", "a   b", "x" + " " * 33 + "y", "\n\n a", "😀\0", "\t a\r\n b", "é" * 50, "a" * 17, "-" * 22,
-    "▁a b▁", "1234567 89", "<s> <0x0A> </s>", "Straße, café!\nDas Ende."])
+    "▁a b▁", "x" + " " * 50_000 + "y", "1234567 89", "<s> <0x0A> </s>", "Straße, café!\nDas Ende."])
 def test_unusual_texts_encode_as_in_the_library(pieces, text):
     own, library = pieces
     assert own.encode(text).tolist() == library.encode(text)
