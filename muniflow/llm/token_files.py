@@ -105,7 +105,21 @@ def byte_pair_cache(path: str) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordCache(lambda new: (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, i in vocabulary.items():
+        sizes[i] = len(token)  # a byte-level token has one character per byte
+
+    def encode(new: list[str]) -> list[bytes]:
+        """Encode ``new`` as one text and cut the ids at the ends of its words."""
+        text = "".join(new)
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        lengths = map(len, new) if text.isascii() else [len(w.encode()) for w in new]
+        cuts = (np.searchsorted(sizes[ids].cumsum(), np.fromiter(lengths, np.int64, len(new)).cumsum(), "right") * 4).tolist()
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *cuts], cuts, strict=False)]
+
+    return WordCache(encode)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:

@@ -19,9 +19,10 @@ def cut_before_spaces(text: str) -> list[str]:
 class WordCache:
     """Token ids of words, as bytes; ``encode`` makes those of a list of new words.
 
-    Only for tokenizers in which no token reaches over such a cut.  Once ``limit``
-    words are known no more are kept, which bounds the memory; by then the frequent
-    ones are among them.
+    Only for tokenizers in which no token reaches over such a cut.  All words of one
+    list start with white space and end without it, so they may be encoded as one
+    text; others come in a list of their own.  Once ``limit`` words are known no
+    more are kept, which bounds the memory; by then the frequent ones are among them.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 700_000):
@@ -30,10 +31,13 @@ class WordCache:
     def encode(self, text: str) -> bytes:
         words = cut_before_spaces(text)
         known = self._known
-        new = [w for w in set(words) if w not in known]
+        new = set(words).difference(known)
         if not new:
             return b"".join(map(known.__getitem__, words))
-        found = dict(zip(new, self._encode(new), strict=True))
+        found = {w: next(iter(self._encode([w]))) for w in new.intersection((words[0], words[-1]))}
+        inner = list(new.difference(found))
+        if inner:
+            found.update(zip(inner, self._encode(inner), strict=True))
         if len(known) < self._limit:
             known.update(found)
             return b"".join(map(known.__getitem__, words))

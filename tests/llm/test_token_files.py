@@ -29,6 +29,12 @@ def test_words_encode_like_whole_texts(text):
     assert np.frombuffer(byte_pair_cache(PATH).encode(text), "<u4").tolist() == direct(text)
 
 
+def test_words_met_before_encode_like_whole_texts():
+    cache = byte_pair_cache(PATH)
+    for text in ("The ß café\nThe end", "end of The\x85", " café 12 The  end", "The ß café ", "of\nThe 12 new café!!"):
+        assert np.frombuffer(cache.encode(text), "<u4").tolist() == direct(text)
+
+
 def test_files_hold_all_documents_in_order(spark, tmp_folder):
     rows = corpus(7)
     got = read_token_files(write_token_files(frame(spark, rows), PATH, tmp_folder)).orderBy("start").collect()
