@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from muniflow.llm.corpus import read, stored, without_rows
 from muniflow.llm.decontamination import contaminated_documents
 from muniflow.llm.line_dedup import without_repeated_lines
-from muniflow.llm.near_dedup import near_duplicates
+from muniflow.llm.near_dedup import without_near_duplicates
 from muniflow.llm.pieces import encode_pieces
 from muniflow.llm.quality import held_out, quality_scorer, train
 
@@ -34,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return without_rows(docs, near_duplicates(docs).filter("not kept"))
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muniflow.llm.corpus import keyed, public_id, read, stored
+from muniflow.llm.corpus import LAST_ID, keyed, public_id, read, stored
 from muniflow.operators.graph import connected_components
 from muniflow.operators.joins import broadcast_if_small
 
@@ -85,7 +85,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = shingles(text)
             found.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), signature(own).tobytes()) if len(own) else (0, None, None))
         n, classes, signatures = zip(*found, strict=True) if found else ((), (), ())
-        yield pd.DataFrame({"_id": rows["_id"], "_text_hash": rows["_text_hash"], "n_shingles": n, "_class": classes, "_signature": signatures})
+        yield rows.drop(columns="_text").assign(n_shingles=n, _class=classes, _signature=signatures)
 
 
 def _likely(similarity: float, miss: float):
@@ -209,9 +209,34 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-
     bounds the posterior probability with which a similar pair may be pruned before
     verification.
     """
-    rows = keyed(docs)
-    sketches = stored(rows.select("_id", "_text_hash", "_text").mapInPandas(
-        _sketches, "_id long, _text_hash long, n_shingles long, _class binary, _signature binary"), "sketches")
+    found = _grouped(keyed(docs), similarity, miss)
+    return found.select(public_id(), "n_shingles", public_id("_component").alias("component_id"),
+                        (F.col("_id") == F.col("_component")).alias("kept"), "_text_hash")
+
+
+def without_near_duplicates(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-4) -> DataFrame:
+    """``docs`` with one row of each group that :func:`near_duplicates` finds.
+
+    The row with the smallest id stays, also where rows share an id or have none.
+    Texts without shingles are in no group: they stay, but only once where id and
+    text are repeated.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = stored(_grouped(keyed(numbered, "_row"), similarity, miss).select("_group", "_id", "_text_hash", "_row"), "groups")
+    alone = F.when(F.col("_group").isNull(), F.struct("_id", "_text_hash", F.when(F.col("_id") == LAST_ID, F.col("_row"))))
+    first = found.groupBy("_group", alone).agg(F.min(F.struct("_id", "_text_hash", "_row")).alias("_first")).select("_first._row")
+    gone = stored(found.select("_row").join(first, "_row", "left_anti"), "dropped-rows")
+    return numbered.join(broadcast_if_small(gone), "_row", "left_anti").select(*docs.columns)
+
+
+def _grouped(rows: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """``rows`` (see :func:`keyed`) with sketches for texts.
+
+    ``_group`` is the same for all rows of a group and null without shingles;
+    ``_component`` is the group's smallest id.
+    """
+    own = ", ".join(f"{c} long" for c in rows.columns if c != "_text")
+    sketches = stored(rows.mapInPandas(_sketches, f"{own}, n_shingles long, _class binary, _signature binary"), "sketches")
     classes = stored(sketches.filter("n_shingles > 0").groupBy("_class").agg(
         F.min(F.struct("_id", "_text_hash")).alias("_first"), F.first("_signature").alias("_signature")).select(
         "_class", "_first.*", "_signature", F.monotonically_increasing_id().alias("_node")), "classes")
@@ -220,18 +245,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-
         F.least("_node", "_end").alias("a"), F.greatest("_node", "_end").alias("b")).distinct()
     links = _links(ends, classes, rows, similarity, miss)
     links = links.unionByName(_links_between_components(buckets, links, classes, rows, similarity, miss))
-    groups = classes.join(connected_components(links, "a", "b").toDF("_node", "_component"), "_node").select(
-        "_class", "_component", "_id")
-    smallest = groups.groupBy("_component").agg(F.min("_id").alias("_smallest"))
-    grouped = groups.join(smallest, "_component").select("_class", "_smallest")
-    alone = classes.select("_class", F.col("_id").alias("_own"))
+    groups = classes.join(connected_components(links, "a", "b").toDF("_node", "_group"), "_node").select(
+        "_class", "_group", "_id")
+    smallest = groups.groupBy("_group").agg(F.min("_id").alias("_smallest"))
+    grouped = groups.join(smallest, "_group").select("_class", "_group", "_smallest")
+    alone = classes.select("_class", "_node", F.col("_id").alias("_own"))
     # Stored, so that Spark can split a class of many copies in the join.
     components = stored(alone.join(grouped, "_class", "left").select(
-        "_class", F.coalesce("_smallest", "_own").alias("_component")), "components")
-    found = sketches.drop("_signature").join(components, "_class", "left").withColumn(
+        "_class", F.coalesce("_group", "_node").alias("_group"), F.coalesce("_smallest", "_own").alias("_component")), "components")
+    return sketches.drop("_signature").join(components, "_class", "left").withColumn(
         "_component", F.coalesce("_component", "_id"))
-    return found.select(public_id(), "n_shingles", public_id("_component").alias("component_id"),
-                        (F.col("_id") == F.col("_component")).alias("kept"), "_text_hash")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

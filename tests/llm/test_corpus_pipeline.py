@@ -1,8 +1,10 @@
 """The corpus pipeline on a small table of its own, written by the test."""
 
 import os
+from collections import Counter
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_duplicates, run
+from tests.llm.rows import frame
 from tests.llm.test_near_dedup import near_copies
 from tests.llm.test_quality import texts
 
@@ -25,3 +27,14 @@ def test_stages_drop_what_they_should(spark, tmp_folder):
     assert clean <= set(got)
     assert len(set(got) & {i for i, _, y in good if not y}) <= 2
     assert got[7].n_tokens > 0 and len(STAGES) == 5
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    once = [(1, text("a"), "s", "x"), (2, text("a"), "s", "x"), (3, text("b"), "s", "x"), (4, "", "s", "x")]
+    unnumbered = [(None, text("c"), "s", "x"), (None, text("c") + " more", "s", "x"), (None, text("b"), "s", "x")]
+    docs = frame(spark, 2 * (once + unnumbered) + [(3, text("d"), "s", "x"), (None, None, "s", "x"), (None, None, "s", "x")])
+    left = drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    got = Counter((r[0], (r[1] or "")[:1]) for r in left.collect())
+    assert got == {(1, "a"): 1, (3, "b"): 1, (3, "d"): 1, (4, ""): 1, (None, "c"): 1, (None, ""): 2}
