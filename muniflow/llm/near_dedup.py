@@ -88,18 +88,28 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.drop(columns="_text").assign(n_shingles=n, _class=classes, _signature=signatures)
 
 
+def _bounds(similarity: float, miss: float) -> list[tuple[int, int]]:
+    """How many values are compared after each batch, and the fewest matches among them to go on."""
+    return [(end, fewest_matches(end, similarity, miss)) for end in range(BATCH, BANDS * ROWS + 1, BATCH)]
+
+
+def _still_likely(a: np.ndarray, b: np.ndarray, left: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """Those of the rows ``left`` whose signatures in ``a`` and ``b`` match often enough after every batch."""
+    matches = np.zeros(len(left), int)
+    for end, least in bounds:
+        matches += (a[left, end - BATCH:end] == b[left, end - BATCH:end]).sum(1)
+        left, matches = left[matches >= least], matches[matches >= least]
+    return left
+
+
 def _likely(similarity: float, miss: float):
-    bounds = [(end, fewest_matches(end, similarity, miss)) for end in range(BATCH, BANDS * ROWS + 1, BATCH)]
+    bounds = _bounds(similarity, miss)
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
             if len(pairs):
                 a, b = (np.frombuffer(b"".join(pairs[c]), np.uint32).reshape(len(pairs), -1) for c in ("_sa", "_sb"))
-                left, matches = np.arange(len(pairs)), np.zeros(len(pairs), int)
-                for end, least in bounds:
-                    matches[left] += (a[left, end - BATCH:end] == b[left, end - BATCH:end]).sum(1)
-                    left = left[matches[left] >= least]
-                yield pairs.iloc[left][["a", "b"]]
+                yield pairs.iloc[_still_likely(a, b, np.arange(len(pairs)), bounds)][["a", "b"]]
     return prune
 
 
@@ -147,20 +157,21 @@ def _buckets(classes: DataFrame) -> DataFrame:
 
 
 def _compare_blocks(similarity: float, miss: float):
-    least = fewest_matches(BANDS * ROWS, similarity, miss)
+    bounds = _bounds(similarity, miss)
 
     def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Links between the open classes of a bucket and its other members, both in blocks."""
         found: list[tuple[int, int]] = []
         a, b = rows[rows["_open"]], rows[~rows["_open"]]
         if len(a) and len(b):
-            sa, sb = (np.frombuffer(b"".join(x["_signature"]), np.uint32).reshape(len(x), BANDS, ROWS) for x in (a, b))
+            sa, sb = (np.frombuffer(b"".join(x["_signature"]), np.uint32).reshape(len(x), -1) for x in (a, b))
             band, sets = int(rows["_band"].iloc[0]), [shingles(t) for t in b["_text"]]
             sizes, others, groups = np.array([len(s) for s in sets]), b["_node"].to_numpy(), b["_component"].to_numpy()
             for node, group, text, own in zip(a["_node"], a["_component"], a["_text"], sa, strict=True):
-                same = own == sb
+                near = _still_likely(np.broadcast_to(own, sb.shape), sb, np.flatnonzero(groups != group), bounds)
                 # A pair is decided in the first bucket that it shares.
-                near = np.flatnonzero((groups != group) & (same.sum((1, 2)) >= least) & ~same[:, :band].all(2).any(1))
+                earlier = (own[:band * ROWS] == sb[near, :band * ROWS]).reshape(len(near), band, ROWS)
+                near = near[~earlier.all(2).any(1)]
                 if len(near):
                     mine = shingles(text)
                     hashes = np.concatenate([sets[i] for i in near])

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from muniflow.llm import near_dedup
 from muniflow.llm.near_dedup import BANDS, ROWS, fewest_matches, near_duplicates, shingles, signature
@@ -75,3 +76,16 @@ def test_signatures_estimate_similarity_and_bounds_are_low_enough():
     truth = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
     assert abs((signature(a) == signature(b)).mean() - truth) < 0.12
     assert 0.5 < fewest_matches(BANDS * ROWS, 0.75, 1e-4) / (BANDS * ROWS) < 0.7
+
+
+def test_blocks_drop_a_pair_after_the_first_batch_that_hardly_matches():
+    text = " ".join(map(str, range(40)))
+    own = signature(shingles(text))
+    # Made-up signatures of the same text: 20 other values at the start or spread over all batches.
+    early, spread = own.copy(), own.copy()
+    early[:20] += 1
+    spread[6::7] += 1
+    rows = pd.DataFrame([(n, n, n == 1, s.tobytes(), text) for n, s in ((1, own), (2, early), (3, spread))],
+                        columns=["_node", "_component", "_open", "_signature", "_text"])
+    assert near_dedup._compare_blocks(0.75, 1e-4)((), rows.assign(_band=4)).to_numpy().tolist() == []
+    assert near_dedup._compare_blocks(0.75, 1e-4)((), rows.assign(_band=0)).to_numpy().tolist() == [[1, 3]]
