@@ -35,9 +35,16 @@ def pair_counts(text: str) -> np.ndarray:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages and their log likelihoods, from ``sample`` labelled texts chosen by a hash of their id."""
-    known = docs.filter("lang is not null and text is not null and text != ''")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    """All languages that labelled texts have, and their log likelihoods.
+
+    These come from about ``sample`` texts of each language, chosen by a hash, and
+    from all texts of a language with fewer.
+    """
+    known = docs.filter("lang is not null and text is not null and text != ''").select(
+        "lang", "text", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("_place"))
+    # The first text always counts, so that no language is lost where many rows are alike.
+    shares = known.groupBy("lang").agg(F.greatest(F.min("_place"), sample / F.count(F.lit(1))).alias("_share"))
+    chosen = known.join(F.broadcast(shares), "lang").filter("_place <= _share").select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -48,8 +55,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]
             yield pd.DataFrame({"lang": list(totals), "counts": [t.tobytes() for t in totals.values()]})
 
     totals: dict[str, np.ndarray] = {}
-    for row in known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text").mapInPandas(
-            count, "lang string, counts binary").toLocalIterator():
+    for row in chosen.mapInPandas(count, "lang string, counts binary").toLocalIterator():
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
     languages = sorted(totals)
     counts = np.array([totals[lang] for lang in languages], float).reshape(-1, BINS) + 0.5

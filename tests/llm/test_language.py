@@ -32,6 +32,16 @@ def test_evidence_is_combined(spark):
     assert all(0 < r.probability <= 1 for r in got)
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(1)
+    docs = [(i, text(rng, "xa", 50), "xa") for i in range(400)] + [(500, text(rng, "xb", 50), "xb"), (None, text(rng, "xc", 50), "xc")]
+    model = train(spark.createDataFrame(docs, "doc_id long, text string, lang string"), sample=20)
+    assert model[0] == ["xa", "xb", "xc"]
+    pages = [(i, None, f"<p>{text(rng, lang, 40)}</p>", None) for i, lang in enumerate(["xa", "xb", "xc"] * 10)]
+    got = page_languages(spark.createDataFrame(pages, PAGES), *model).collect()
+    assert all(r.lang == ("xa", "xb", "xc")[r.page_id % 3] for r in got)
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     pages = spark.createDataFrame([(1, "http://a.b/", "<p>a", "x")], PAGES)
