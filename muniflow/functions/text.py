@@ -86,6 +86,18 @@ def xml_unescape(c: Column) -> Column:
     return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "&amp;"), _unescape_part), "&")).otherwise(c)
 
 
+def plain_xml(document: Column) -> Column:
+    """``document`` without comments and with its CDATA sections written as escaped text."""
+    def section(part: Column, i: Column) -> Column:
+        inner = F.replace(F.replace(F.replace(
+            F.substring_index(part, "]]>", 1), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+        return F.when(i == 0, part).otherwise(F.concat(inner, F.substr(part, F.instr(part, "]]>") + 3)))
+
+    without = F.when(document.contains("<![CDATA["), F.array_join(
+        F.transform(F.split(document, r"<!\[CDATA\["), section), "")).otherwise(document)
+    return F.when(document.contains("<!--"), F.regexp_replace(without, r"(?s)<!--.*?-->", "")).otherwise(without)
+
+
 def _unescape_part(c: Column) -> Column:
     """Decode everything but ``&amp;``."""
     out = c

@@ -15,16 +15,28 @@ from pyspark.sql import functions as F
 
 from muniflow.functions import geometry as G
 from muniflow.functions.binding import let
-from muniflow.functions.text import xml_unescape
+from muniflow.functions.text import plain_xml, xml_unescape
 
 FEATURE_TYPES = ("dvg:aemter", "dvg:gemeinden", "dvg:kreise")
 ATTRIBUTES = ("schluessel", "zugehoerig", "kennung", "gen")
 
-_FEATURE_RE = r"(?s)<(dvg:aemter|dvg:gemeinden|dvg:kreise)(?=[\s>/])[^>]*?(?:/>|>.*?</\1>)"
+# Attributes of a start tag; their values may hold ">".
+_REST = r"""(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+"""
+_FEATURE_RE = rf"(?s)<(dvg:aemter|dvg:gemeinden|dvg:kreise)(?=[\s>/]){_REST}(?:/>|>.*?</\1>)"
 _POLYGON_RE = r"(?s)<gml:Polygon(?=[\s>])[^>]*>.*?</gml:Polygon>"
 _EXTERIOR_RE = r"(?s)<gml:exterior(?=[\s>])[^>]*>.*?<gml:posList(?=[\s>])[^>]*>(.*?)</gml:posList>"
 _INTERIOR_RE = r"(?s)<gml:interior(?=[\s>])[^>]*>.*?<gml:posList(?=[\s>])[^>]*>(.*?)</gml:posList>"
-_EXCEPTION_RE = r"(?s)<ows:Exception(?=[\s>/])[^>]*?(?:/>|>.*?</ows:Exception>)"
+_EXCEPTION_RE = rf"(?s)<ows:Exception(?=[\s>/]){_REST}(?:/>|>.*?</ows:Exception>)"
+
+
+def _attribute(element: Column, name: str) -> Column:
+    """Attribute ``name`` of the start tag of ``element``, in either kind of quotes; null when missing."""
+    quoted = F.regexp_extract(element, rf"""^<[^\s>/]+(?:[^>"']|"[^"]*"|'[^']*')*?\s{name}\s*=\s*("[^"]*"|'[^']*')""", 1)
+    return F.when(quoted != "", xml_unescape(F.substr(quoted, F.lit(2), F.length(quoted) - 2)))
+
+
+def _plain(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("body", plain_xml(F.col("body")))
 
 
 def has_exception(body: Column) -> Column:
@@ -35,20 +47,17 @@ def has_exception(body: Column) -> Column:
 def check_service_errors(responses: DataFrame) -> DataFrame:
     """Responses that report a service error, with its code and first message."""
     exc = F.regexp_extract(F.col("body"), _EXCEPTION_RE, 0)
-    code = F.regexp_extract(exc, r"^<ows:Exception[^>]*?\sexceptionCode\s*=\s*\"([^\"]*)\"", 1)
-    has_code = exc.rlike(r"^<ows:Exception[^>]*?\sexceptionCode\s*=")
     msg_re = r"(?s)<ows:ExceptionText(?:\s[^>]*)?>(.*?)</ows:ExceptionText>"
     has_msg = exc.rlike(r"<ows:ExceptionText(?=[\s>/])")
     message = F.when(exc.rlike(msg_re), F.regexp_extract(exc, msg_re, 1)).when(has_msg, F.lit(""))
-    return responses.filter(has_exception(F.col("body"))).select(
-        "source_file", "typename", "fetched_at",
-        F.when(has_code, xml_unescape(code)).alias("exception_code"),
+    return _plain(responses).filter(has_exception(F.col("body"))).select(
+        "source_file", "typename", "fetched_at", _attribute(exc, "exceptionCode").alias("exception_code"),
         xml_unescape(message).alias("message"))
 
 
 def valid_responses(responses: DataFrame) -> DataFrame:
     """Responses that carry features rather than a service error."""
-    return responses.filter(~has_exception(F.col("body")))
+    return _plain(responses).filter(~has_exception(F.col("body")))
 
 
 def _element_text(feature: Column, name: str) -> Column:
@@ -95,8 +104,7 @@ def scan_gml_features(responses: DataFrame, with_geometry: bool = True) -> DataF
         "source_file",
         (F.col("pos") + 1).cast("long").alias("feature_no"),
         F.regexp_extract(xml, r"^<([\w:]+)", 1).alias("typename"),
-        F.when(xml.rlike(r"^<[^>]*?\sgml:id\s*="),
-               xml_unescape(F.regexp_extract(xml, r"^<[^>]*?\sgml:id\s*=\s*\"([^\"]*)\"", 1))).alias("gml_id"),
+        _attribute(xml, "gml:id").alias("gml_id"),
         *[_element_text(xml, a).alias(a) for a in ATTRIBUTES],
         "fetched_at",
     ]
