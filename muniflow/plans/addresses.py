@@ -39,13 +39,16 @@ class AddressReload:
 
     Building is lazy because several steps (ids, the skew check of the street
     join) run Spark actions; a caller that needs only the streets never pays
-    for the multiplied address table.
+    for the multiplied address table.  ``violations`` are those of
+    :func:`address_violations` where a caller has stored them already.
     """
 
-    def __init__(self, lines: DataFrame, districts: DataFrame, scope: str = "name"):
+    def __init__(self, lines: DataFrame, districts: DataFrame, scope: str = "name", violations: DataFrame | None = None):
         if scope not in ("name", "district"):
             raise ValueError(f"scope must be 'name' or 'district', not {scope!r}")
         self.lines, self.districts, self.scope = lines, districts, scope
+        if violations is not None:
+            self.violations = violations
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -269,9 +272,9 @@ def street_lines(streets: DataFrame, addresses: DataFrame) -> DataFrame:
     return streets.join(lines, "id", "left").select("id", "name", "district_id", "line")
 
 
-def address_reload(lines: DataFrame, districts: DataFrame, scope: str = "name") -> AddressReload:
+def address_reload(lines: DataFrame, districts: DataFrame, scope: str = "name", violations: DataFrame | None = None) -> AddressReload:
     """All tables of one address reload, built lazily; nothing is written here."""
-    return AddressReload(lines, districts, scope)
+    return AddressReload(lines, districts, scope, violations)
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

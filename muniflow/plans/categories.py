@@ -160,26 +160,35 @@ def key_collisions(entries: DataFrame) -> DataFrame:
         .filter(F.size("names") >= 2)
 
 
-def validate_rows(inputs: CategoryInputs) -> DataFrame:
-    """Every row that would break the import, with the rule it breaks."""
+def refusals(inputs: CategoryInputs) -> DataFrame:
+    """Every row that would break the import, with the rule it breaks and the value at fault.
+
+    ``detail`` is the context, the request id, or the key with all names that lead to
+    it; other rules have an empty one.
+    """
     rows, entries = inputs
     sub = F.col("kind") == "sub"
-    row_rules = rows.select("source_file", "line_no", F.explode(F.filter(F.array(
-        F.when(F.col("name").isNull(), F.lit("no_name")),
-        F.when(sub & F.col("main_line_no").isNull(), F.lit("no_main")),
-        F.when(sub & F.col("responsible").isNull()
-               & (F.col("request").isNull() | (F.col("request") == "")), F.lit("no_responsible")),
-    ), lambda r: r.isNotNull())).alias("rule"))
-    entry_rules = entries.select("source_file", "line_no", F.explode(F.filter(F.array(
-        F.when(F.col("context").contains(";"), F.lit("bad_context")),
-        F.when((F.col("source") == "request") & F.col("unit_name").isNull(), F.lit("unknown_request")),
-        F.when(F.col("key") == "", F.lit("empty_key")),
-    ), lambda r: r.isNotNull())).alias("rule"))
-    clashes = entries.join(key_collisions(entries).select("source_file", "key"), ["source_file", "key"],
-                           "left_semi").select("source_file", "line_no", F.lit("key_collision").alias("rule"))
+    broken = lambda rule, detail="": F.struct(F.lit(rule).alias("rule"), F.lit(detail).alias("detail"))
+    listed = lambda frame, *rules: frame.select("source_file", "line_no", F.explode(F.filter(F.array(*rules), lambda r: r.isNotNull())).alias("r")).select(
+        "source_file", "line_no", "r.rule", "r.detail")
+    row_rules = listed(
+        rows, F.when(F.col("name").isNull(), broken("no_name")),
+        F.when(sub & F.col("main_line_no").isNull(), broken("no_main")),
+        F.when(sub & F.col("responsible").isNull() & (F.coalesce("request", F.lit("")) == ""), broken("no_responsible")))
+    entry_rules = listed(
+        entries, F.when(F.col("context").contains(";"), broken("bad_context", F.col("context"))),
+        F.when((F.col("source") == "request") & F.col("unit_name").isNull(), broken("unknown_request", F.coalesce("request_id", F.lit("")))),
+        F.when(F.col("key") == "", broken("empty_key")))
+    clashes = entries.join(key_collisions(entries), ["source_file", "key"]).select(
+        "source_file", "line_no", F.lit("key_collision").alias("rule"), F.concat("key", F.lit(": "), F.array_join("names", ", ")).alias("detail"))
     return row_rules.unionByName(entry_rules).unionByName(clashes).distinct()
 
 
+def validate_rows(inputs: CategoryInputs) -> DataFrame:
+    """Every row that would break the import, once per rule it breaks."""
+    return refusals(inputs).select("source_file", "line_no", "rule").distinct()
+
+
 # ------------------------------------------------------------ stored table
 
 def category_pairs_of(store: DataFrame) -> DataFrame:
