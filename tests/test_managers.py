@@ -1,8 +1,11 @@
 """Office upsert: key or name matches, rows created earlier in the run, and the
 component split used to avoid a sequential pass."""
 
+import re
 from random import Random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from muniflow.functions.geometry import MULTIPOLYGON_TYPE
@@ -109,3 +112,46 @@ def test_keys_and_names(spark):
     f = with_office_keys(offices(_responses(spark, [doc]))).orderBy("feature_no").collect()
     assert [(r.key, r.name) for r in f] == [(130720012, " Nord"), (None, "Amt X"), (130720007, "Amt Y"),
                                             (130720000, " A & B")]
+
+
+def _fits(pattern, name):
+    parts = re.findall(r"(?s)\\.|.", pattern)
+    regex = "".join(".*" if p == "%" else "." if p == "_" else re.escape(p[-1]) for p in parts)
+    return re.fullmatch(regex, name, re.DOTALL) is not None
+
+
+def _model(features, stored, wildcards):
+    """Plain per-feature loop, with names as patterns where ``wildcards`` is set."""
+    table, actions = {i: (k, n) for i, k, n in stored}, []
+    for key, name in features:
+        hits = [i for i, (k, n) in table.items() if (k is not None and k == key) or (
+            n is not None and (n.strip(" ").lower() == name.lower() or wildcards and _fits(name.lower(), n.strip(" ").lower())))]
+        target = min(hits, default=max(table, default=0) + 1)
+        actions.append(("update" if hits else "create", target))
+        table[target] = (key, name)
+    return table, actions
+
+
+def _applied(spark, feats, stored, wildcards):
+    rows = [("a.xml", i, None, k, n, None) for i, (k, n) in enumerate(feats)]
+    frame = spark.createDataFrame(rows, f"source_file string, feature_no long, fetched_at timestamp, key long, name string, geom {MULTIPOLYGON_TYPE.simpleString()}")
+    result = managers.upsert_offices(frame, _stored(spark, stored), wildcards=wildcards)
+    return {r.id: (r.schluessel, r.name) for r in result.table.collect()}, [(r.action, r.id) for r in result.actions.orderBy("feature_no").collect()]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_wildcard_names_match_the_sequential_model(spark, seed):
+    # Invented names, some of which are patterns that fit others.
+    rng = Random(seed)
+    name = lambda letters: "Amt " + "".join(rng.choice(letters) for _ in range(rng.randint(0, 3))) + rng.choice(["", " ", ""])
+    stored = [(i, rng.choice([None, i % 9]), rng.choice([None, name("abcÄ%"), f" {name('ab')}"])) for i in range(1, 25)]
+    feats = [(rng.randrange(40), name("abcAB%_\\")) for _ in range(80)]
+    assert _applied(spark, feats, stored, True) == _model(feats, stored, True)
+
+
+def test_repeated_features_become_one_step(spark):
+    # One invented office comes again and again, between a few that share its key or name.
+    feats = [(1, "Amt A")] * 30_000 + [(2, "Amt A"), (1, "Amt B")] + [(1, "Amt A")] * 70_000 + [(None, "Amt C")] * 5 + [(3, "amt b")] * 3
+    stored = [(4, 2, "Amt B"), (6, 1, None), (9, None, "amt a ")]
+    table, actions = _applied(spark, feats, stored, False)
+    assert (table, actions) == _model(feats, stored, False)
