@@ -97,13 +97,13 @@ def _edges(ring: Column) -> Column:
     )
 
 
-def ring_locate(px: Column, py: Column, ring: Column) -> Column:
-    """1 when the point is strictly inside the ring, 0 on its boundary, -1 outside.
+def locate_by_edges(px: Column, py: Column, edges: Column, crossed: Column | None = None) -> Column:
+    """1 when the point is strictly inside the ring of ``edges``, 0 on its boundary, -1 outside.
 
-    The ring is taken as closed.  Boundary tests are exact in doubles: a point is
-    on an edge when the cross product is zero and it lies within the edge's box.
+    Boundary tests are exact in doubles: a point is on an edge when the cross product
+    is zero and it lies within the edge's box.  ``crossed`` is the number of other
+    edges that a line from the point to the right crosses.
     """
-    edges = _edges(ring)
     on_edge = F.exists(
         edges,
         lambda e: ((e["bx"] - e["ax"]) * (py - e["ay"]) - (e["by"] - e["ay"]) * (px - e["ax"]) == 0)
@@ -115,9 +115,16 @@ def ring_locate(px: Column, py: Column, ring: Column) -> Column:
         lambda e: ((e["ay"] > py) != (e["by"] > py))
         & (px < (e["bx"] - e["ax"]) * (py - e["ay"]) / (e["by"] - e["ay"]) + e["ax"]),
     ))
+    if crossed is not None:
+        crossings = crossings + crossed
     return F.when(on_edge, F.lit(0)).when(crossings % 2 == 1, F.lit(1)).otherwise(F.lit(-1))
 
 
+def ring_locate(px: Column, py: Column, ring: Column) -> Column:
+    """:func:`locate_by_edges` for a ring of vertices, taken as closed."""
+    return locate_by_edges(px, py, _edges(ring))
+
+
 def polygon_contains(px: Column, py: Column, polygon: Column) -> Column:
     """Inside or on the outer ring and not strictly inside any hole."""
     holes = F.slice(F.concat(polygon, F.array().cast(POLYGON)), 2, 1 << 30)

@@ -25,7 +25,7 @@ from muniflow.functions import geometry as G
 from muniflow.functions.text import is_strict_int, parse_decimal_comma, strict_int
 from muniflow.operators.ids import assign_ids, running_total
 from muniflow.operators.joins import broadcast_if_small, skew_safe_join
-from muniflow.operators.spatial import nearest_labels, points_in_polygons
+from muniflow.operators.spatial import cell_index, meet_polygons, nearest_labels, points_in_polygons
 from muniflow.plans.districts import district_table
 from muniflow.session import materialize
 from muniflow.sources.schemas import ADDRESS_FIELDS, FIELD_WIDTHS
@@ -578,17 +578,24 @@ def address_district_by_location(spark: SparkSession, base_dir: str, cell_size:
                       F.when(F.col("district_id").isNotNull(), F.col("_dname") == F.col("pot")).alias("name_agrees"))
 
 
+def outside_district(addresses: DataFrame, streets: DataFrame, districts: DataFrame) -> DataFrame:
+    """Addresses with a point that the polygon of their street's district does not contain.
+
+    Addresses without a point and districts without a shape are left out.
+    """
+    shaped = districts.filter(F.col("geom").isNotNull()).select(F.col("id").alias("district_id"), "geom")
+    owners = streets.select(F.col("id").alias("street_id"), "district_id").join(shaped.select("district_id"), "district_id", "left_semi")
+    points = addresses.filter(F.col("geom").isNotNull()).join(owners, "street_id").select(
+        "id", "street_id", "district_id", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+    met = meet_polygons(points, cell_index(shaped, poly_id="district_id"), own=["district_id"], how="left")
+    return met.filter(~F.coalesce("inside", F.lit(False))).select(*points.columns)
+
+
 def address_outside_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """District-matched addresses whose point lies outside their district's polygon."""
     lines, districts = _inputs(spark, base_dir)
     reload = address_reload(lines, districts, "district")
-    streets = reload.streets.select(F.col("id").alias("street_id"), "district_id")
-    shapes = broadcast_if_small(districts.filter(F.col("geom").isNotNull()).select(
-        F.col("id").alias("district_id"), F.col("geom.polygons").alias("polys")))
-    a = reload.addresses.filter(F.col("geom").isNotNull()).join(streets, "street_id").join(shapes, "district_id")
-    x, y = F.col("geom.x"), F.col("geom.y")
-    return a.filter(~G.multipolygon_contains(x, y, F.col("polys"))).select(
-        "id", "street_id", "district_id", x.alias("x"), y.alias("y"))
+    return outside_district(reload.addresses, reload.streets, districts)
 
 
 def suggest_district_for_unlocated(spark: SparkSession, base_dir: str) -> DataFrame:

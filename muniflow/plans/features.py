@@ -120,6 +120,13 @@ def office_keys_and_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_office_keys(f).select("source_file", "feature_no", "key", "name")
 
 
+def boundary_features(responses: DataFrame, typename: str = "dvg:kreise", keys: Sequence[str] = ("17072",)) -> DataFrame:
+    """The features whose polygons form the service boundary."""
+    typed = responses.filter(F.col("typename") == typename)
+    feats = gml.scan_gml_features(typed).filter(F.col("typename") == typename)
+    return filter_by_keys(feats.withColumn("_key", F.regexp_replace("schluessel", r"^\s+|\s+$", "")), "_key", keys)
+
+
 def boundary(responses: DataFrame, typename: str = "dvg:kreise", keys: Sequence[str] = ("17072",),
              limit: int | None = None) -> DataFrame:
     """The one-row service boundary: ``id, geom`` and the number of kept ``features``.
@@ -130,10 +137,7 @@ def boundary(responses: DataFrame, typename: str = "dvg:kreise", keys: Sequence[
     written.  The result is one row by definition, so its size is that of the
     boundary itself.
     """
-    typed = responses.filter(F.col("typename") == typename)
-    feats = gml.scan_gml_features(typed).filter(F.col("typename") == typename)
-    kept = filter_by_keys(feats.withColumn("_key", F.regexp_replace("schluessel", r"^\s+|\s+$", "")),
-                          "_key", keys)
+    kept = boundary_features(responses, typename, keys)
     if limit is not None:
         kept = first_n(kept, limit).drop("rank")
     gathered = kept.agg(
