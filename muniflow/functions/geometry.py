@@ -15,8 +15,6 @@ reprojected.  Every function works on whole arrays with higher-order functions
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -224,76 +222,3 @@ def count_vertices(polygons: Column) -> Column:
     return F.coalesce(F.aggregate(
         polygons, F.lit(0),
         lambda acc, p: acc + F.aggregate(p, F.lit(0), lambda a2, r: a2 + F.size(r))), F.lit(0))
-
-
-def shortest_decimal(v: Column) -> Column:
-    """Shortest positional decimal text that reads back to the same double.
-
-    There is no exponent and no trailing ``.0``.  Java's own text is the shortest
-    one if it has 15 digits or fewer; longer ones are tried with 15 and 16 digits.
-    """
-    def positional(scientific: Column) -> Column:
-        digits = F.regexp_replace(F.regexp_replace(F.substring_index(scientific, "e", 1), r"[.-]", ""), "0+$", "")
-        point = F.substring_index(scientific, "e", -1).cast("int") + 1
-        return let(F.struct(digits.alias("d"), point.alias("p")), lambda n: F.concat(
-            F.when(v < 0, "-").otherwise(""),
-            F.when(n["p"] <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -n["p"]), n["d"]))
-            .when(n["p"] >= F.length(n["d"]), F.rpad(n["d"], n["p"], "0"))
-            .otherwise(F.concat(F.substr(n["d"], F.lit(1), n["p"]), F.lit("."), F.substr(n["d"], n["p"] + 1)))))
-
-    def exact(digits: int) -> Column:
-        text = F.format_string(f"%.{digits - 1}e", v)
-        return text if digits == 17 else let(text, lambda t: F.when(t.cast("double") == v, t).otherwise(exact(digits + 1)))
-
-    text = v.cast("string")
-    return F.when(v == 0, "0").when(~text.contains("E") & (F.length(text) <= 16), F.regexp_replace(text, r"\.0$", "")).otherwise(
-        positional(exact(15)))
-
-
-def _ewkt(geom: Column, kind: str, body: Column) -> Column:
-    return F.when(geom.isNotNull(), F.concat(F.lit("SRID="), geom["srid"].cast("string"), F.lit(f";{kind}"), body))
-
-
-def _joined(items: Column, text: Callable[[Column], Column]) -> Column:
-    return F.concat(F.lit("("), F.array_join(F.transform(items, text), ","), F.lit(")"))
-
-
-def _vertex_text(v: Column) -> Column:
-    return F.concat(shortest_decimal(v["x"]), F.lit(" "), shortest_decimal(v["y"]))
-
-
-def ewkt_multipolygon(geom: Column) -> Column:
-    """Extended well-known text ``SRID=n;MULTIPOLYGON(((x y,...),(...)),...)``."""
-    polygons = geom["polygons"]
-    return _ewkt(geom, "MULTIPOLYGON", F.when(F.size(polygons) == 0, F.lit(" EMPTY")).otherwise(
-        _joined(polygons, lambda p: _joined(p, lambda r: _joined(r, _vertex_text)))))
-
-
-def ewkt_line(geom: Column) -> Column:
-    """``SRID=n;LINESTRING(x y,...)``; a line of one point names it twice, because databases refuse shorter ones."""
-    points = F.when(F.size(geom["points"]) == 1, F.array_repeat(geom["points"][0], 2)).otherwise(geom["points"])
-    return _ewkt(geom, "LINESTRING", F.when(F.size(points) == 0, F.lit(" EMPTY")).otherwise(_joined(points, _vertex_text)))
-
-
-def ewkt_point(geom: Column) -> Column:
-    """``SRID=n;POINT(x y)``."""
-    return _ewkt(geom, "POINT", F.concat(F.lit("("), _vertex_text(geom), F.lit(")")))
-
-
-def _vertices(text: Column) -> Column:
-    return F.transform(F.filter(F.split(text, ","), lambda v: v != ""), lambda v: F.struct(
-        F.substring_index(v, " ", 1).cast("double").alias("x"), F.substring_index(v, " ", -1).cast("double").alias("y")))
-
-
-def parse_ewkt(text: Column, kind: T.StructType) -> Column:
-    """The geometry that ``ewkt_multipolygon``, ``ewkt_line`` or ``ewkt_point`` wrote, as a struct of type ``kind``."""
-    body = F.regexp_extract(text, r"(?s)^SRID=\d+;[A-Z]+ ?\(*(.*?)\)*$", 1)
-    empty = text.endswith(" EMPTY")
-    if kind == POINT_TYPE:
-        shape = [F.substring_index(body, " ", 1).cast("double").alias("x"), F.substring_index(body, " ", -1).cast("double").alias("y")]
-    elif kind == LINE_TYPE:
-        shape = [F.when(empty, F.array().cast(RING)).otherwise(_vertices(body)).alias("points")]
-    else:
-        polygons = F.transform(F.split(body, r"\)\),\(\("), lambda p: F.transform(F.split(p, r"\),\("), _vertices))
-        shape = [F.when(empty, F.array().cast(T.ArrayType(POLYGON))).otherwise(polygons).alias("polygons")]
-    return F.when(text.isNotNull(), F.struct(F.regexp_extract(text, r"^SRID=(\d+);", 1).cast("int").alias("srid"), *shape)).cast(kind)

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from muniflow.session import materialize
 from muniflow.sources.schemas import ADDRESS_FIELDS
 
 # A null marker that never occurs in the files, so that only unquoted empty
@@ -59,10 +59,9 @@ def scan_address_csv(spark: SparkSession, root: str, paths: Sequence[str],
     a rejected file contributes no rows.
     """
     df = _with_record_numbers(_read(spark, paths, ADDRESS_FIELDS, sep=";", encoding=encoding, header="false"), 1)
-    # The parse feeds both the rows and the rejection list; Spark refuses to
-    # read only the corrupt-record column from the raw files, so keep the
-    # parsed rows (memory, spilling to disk) for the second use.
-    df = df.withColumn("source_file", _relative(F.col("_file"), root)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The parse feeds both the rows and the rejection list, and Spark refuses to
+    # read only the corrupt-record column from the raw files.
+    df = materialize(df.withColumn("source_file", _relative(F.col("_file"), root)).drop("_file", "_pos"))
     rejected = df.filter(F.col("_corrupt").isNotNull()).select("source_file").distinct()
     rows = df.join(rejected, "source_file", "left_anti").select("source_file", "line_no", *ADDRESS_FIELDS)
     return rows, rejected

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from muniflow.functions import geometry as G
 from muniflow.functions import text as X
+from muniflow.functions import wkt as W
 
 
 def _eval(spark, expr, values, schema="v string"):
@@ -105,7 +106,7 @@ def test_ewkt(spark):
     df = spark.createDataFrame(
         [({"srid": 25833, "polygons": [[outer]]},), ({"srid": 25833, "polygons": []},), (None,)],
         f"g {G.MULTIPOLYGON_TYPE.simpleString()}")
-    got = [r[0] for r in df.select(G.ewkt_multipolygon(F.col("g"))).collect()]
+    got = [r[0] for r in df.select(W.ewkt_multipolygon(F.col("g"))).collect()]
     assert got[0] == ("SRID=25833;MULTIPOLYGON(((311000.5 5998000.25,0.1 2,10000000000000000000000 -3,"
                       "311000.5 5998000.25)))")
     assert got[1:] == ["SRID=25833;MULTIPOLYGON EMPTY", None]
@@ -114,9 +115,9 @@ def test_ewkt(spark):
 
 def test_shortest_decimals_equal_python(spark):
     rng = random.Random(4)
-    values = [0.0012345678901234567, 311000.5, 5998000.25, 1e-7, 3.3311e7, 2e23, 1e22, 2.5e-300, 1.7976931348623157e308, -0.5, 0.0, 100.0, 2.0**-44, 0.1 + 0.2]
+    values = [0.0012345678901234567, 311000.5, 5998000.25, 1e-7, 3.3311e7, 2e23, 1e22, 5e-324, 1.7976931348623157e308, -0.5, 0.0, 100.0, 2.0**-44, 0.1 + 0.2]
     values += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-12, 12) for _ in range(3000)] + [round(rng.uniform(0, 1e7), rng.randint(0, 9)) for _ in range(500)]
-    got = _eval(spark, G.shortest_decimal, values, "v double")
+    got = _eval(spark, W.shortest_decimal, values, "v double")
     want = [format(Decimal(repr(v)), "f").removesuffix(".0") for v in values]
     assert got == want
 
@@ -124,10 +125,10 @@ def test_shortest_decimals_equal_python(spark):
 def test_geometry_text_reads_back(spark):
     line = [(25833, [(1.5, 2.0), (0.0012345678901234567, -3e9)]), (25833, []), None]
     shapes = [(25833, [[[(0.0, 0.0), (1.0, 2.5), (0.0, 0.0)], [(0.1, 0.2)]], [[(5.0, 5.0)]]]), (4326, []), (25833, [[[]]]), None]
-    for kind, write, values in ((G.LINE_TYPE, G.ewkt_line, line), (G.MULTIPOLYGON_TYPE, G.ewkt_multipolygon, shapes),
-                                (G.POINT_TYPE, G.ewkt_point, [(25833, 311000.5, 5998000.25), None])):
+    for kind, write, values in ((G.LINE_TYPE, W.ewkt_line, line), (G.MULTIPOLYGON_TYPE, W.ewkt_multipolygon, shapes),
+                                (G.POINT_TYPE, W.ewkt_point, [(25833, 311000.5, 5998000.25), None])):
         df = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("g", kind)]))
-        rows = df.select("g", G.parse_ewkt(write(F.col("g")), kind).alias("back")).collect()
+        rows = df.select("g", W.parse_ewkt(write(F.col("g")), kind).alias("back")).collect()
         assert [r.back for r in rows] == [r.g for r in rows]
 
 
