@@ -156,6 +156,32 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return members.join(ends, "_key")
 
 
+def _candidates(a: pd.DataFrame, b: pd.DataFrame, bounds: list[tuple[int, int]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Every row of ``a`` with the rows of ``b`` in other components that are likely enough to be similar."""
+    if len(a) and len(b):
+        sa, sb = (np.frombuffer(b"".join(x["_signature"]), np.uint32).reshape(len(x), -1) for x in (a, b))
+        band, groups = int(a["_band"].iloc[0]), b["_component"].to_numpy()
+        for i, (group, own) in enumerate(zip(a["_component"], sa, strict=True)):
+            near = _still_likely(np.broadcast_to(own, sb.shape), sb, np.flatnonzero(groups != group), bounds)
+            # A pair is decided in the first bucket that it shares.
+            earlier = (own[:band * ROWS] == sb[near, :band * ROWS]).reshape(len(near), band, ROWS)
+            near = near[~earlier.all(2).any(1)]
+            if len(near):
+                yield i, near
+
+
+def _prune_blocks(similarity: float, miss: float, columns: list[str]):
+    bounds = _bounds(similarity, miss)
+
+    def promising(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """The rows of a block that have a candidate there."""
+        a, b = rows[rows["_open"]], rows[~rows["_open"]]
+        found = list(_candidates(a, b, bounds))
+        near = np.unique(np.concatenate([n for _, n in found])) if found else []
+        return pd.concat([a.iloc[[i for i, _ in found]], b.iloc[near]])[columns]
+    return promising
+
+
 def _compare_blocks(similarity: float, miss: float):
     bounds = _bounds(similarity, miss)
 
@@ -163,22 +189,15 @@ def _compare_blocks(similarity: float, miss: float):
         """Links between the open classes of a bucket and its other members, both in blocks."""
         found: list[tuple[int, int]] = []
         a, b = rows[rows["_open"]], rows[~rows["_open"]]
-        if len(a) and len(b):
-            sa, sb = (np.frombuffer(b"".join(x["_signature"]), np.uint32).reshape(len(x), -1) for x in (a, b))
-            band, sets = int(rows["_band"].iloc[0]), [shingles(t) for t in b["_text"]]
-            sizes, others, groups = np.array([len(s) for s in sets]), b["_node"].to_numpy(), b["_component"].to_numpy()
-            for node, group, text, own in zip(a["_node"], a["_component"], a["_text"], sa, strict=True):
-                near = _still_likely(np.broadcast_to(own, sb.shape), sb, np.flatnonzero(groups != group), bounds)
-                # A pair is decided in the first bucket that it shares.
-                earlier = (own[:band * ROWS] == sb[near, :band * ROWS]).reshape(len(near), band, ROWS)
-                near = near[~earlier.all(2).any(1)]
-                if len(near):
-                    mine = shingles(text)
-                    hashes = np.concatenate([sets[i] for i in near])
-                    hits = mine[np.minimum(np.searchsorted(mine, hashes), len(mine) - 1)] == hashes
-                    common = np.add.reduceat(hits, np.concatenate([[0], sizes[near].cumsum()[:-1]]), dtype=int)
-                    linked = near[common >= similarity * (len(mine) + sizes[near] - common)]
-                    found += [(node, x) for x in others[linked].tolist()]
+        sets = [shingles(t) for t in b["_text"]]
+        sizes, others = np.array([len(s) for s in sets]), b["_node"].to_numpy()
+        for i, near in _candidates(a, b, bounds):
+            mine = shingles(a["_text"].iloc[i])
+            hashes = np.concatenate([sets[j] for j in near])
+            hits = mine[np.minimum(np.searchsorted(mine, hashes), len(mine) - 1)] == hashes
+            common = np.add.reduceat(hits, np.concatenate([[0], sizes[near].cumsum()[:-1]]), dtype=int)
+            linked = near[common >= similarity * (len(mine) + sizes[near] - common)]
+            found += [(a["_node"].iloc[i], x) for x in others[linked].tolist()]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return links
 
@@ -203,7 +222,10 @@ def _links_between_components(buckets: DataFrame, links: DataFrame, classes: Dat
     columns = ["_key", "_band", "_node", "_component"]
     dealt = members.filter("_component != _main").select(*columns, F.lit(True).alias("_open"), own(F.col("_a"))[0].alias("_i"), F.explode(every("_b")).alias("_j")).unionByName(
         members.select(*columns, F.lit(False).alias("_open"), F.explode(every("_a")).alias("_i"), own(F.col("_b"))[0].alias("_j")))
-    dealt = stored(dealt, "open-buckets")
+    # Signatures are compared first; whole texts are fetched only for what they leave.
+    kept = [*columns, "_open", "_i", "_j"]
+    dealt = stored(dealt.join(classes.select("_node", "_signature"), "_node").groupBy("_key", "_i", "_j").applyInPandas(
+        _prune_blocks(similarity, miss, kept), dealt.select(*kept).schema), "open-buckets")
     needed = dealt.select("_node").distinct().join(classes, "_node").select("_node", "_id", "_text_hash", "_signature")
     texts = _texts(needed, rows, "_signature")
     return stored(dealt.join(texts, "_node").groupBy("_key", "_i", "_j").applyInPandas(

@@ -3,9 +3,11 @@
 A model file is compiled into arcs: one for every piece, and one for the bytes of
 every character that no piece covers.  A boundary between two pieces weighs
 nothing if the model's merges leave it alone and infinity if they would merge
-across it.  The shortest path through a text in the tropical semiring is then its
-encoding, and no text has two.  No piece continues over a white space, so texts are
-composed word by word and words are remembered.
+across it.  The encoding of a text is its only path of finite weight, so the search
+may follow long pieces first and stop at the first path that gets through; it does
+not weigh all arcs.  No piece continues over a white space, so texts are composed
+word by word and words are remembered.  Words with several spaces in a row are
+merged directly.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from muniflow.llm.words import WordCache
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 INFINITE = float("inf")
+# Bounds of what a task remembers, and of the rows that it hands back at once.
+KNOWN_WORDS, KNOWN_WEIGHTS, ROWS = 400_000, 500_000, 500
 
 
 class PieceTransducer:
@@ -58,7 +62,8 @@ class PieceTransducer:
                 self._texts[i] = piece.piece.replace(SPACE, " ").encode()
         self._prefix = " " if rules.add_dummy_prefix else ""
         self._weights: dict[str, dict[str, float]] = {}
-        self._words = WordCache(lambda words: map(self._compose, words))
+        self._weighed = 0
+        self._words = WordCache(lambda words: map(self._compose, words), KNOWN_WORDS)
 
     def _merge(self, text: str) -> list[str]:
         """Merge the neighbours in ``text`` that form the best piece, the first of equals, until none do."""
@@ -88,7 +93,10 @@ class PieceTransducer:
     def _boundary(self, left: str, right: str) -> float:
         """The weight of ``right`` after ``left``."""
         stays = self._merge(left + right) == ([left, right] if left else [right])
-        weight = self._weights[left][right] = 0.0 if stays else INFINITE
+        weight = 0.0 if stays else INFINITE
+        if self._weighed < KNOWN_WEIGHTS:
+            self._weights[left][right] = weight
+            self._weighed += 1
         return weight
 
     def _shortest_path(self, word: str) -> list[str]:
@@ -147,7 +155,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = PieceTransducer(model)
-        for rows in batches:
+        for rows in (batch.iloc[i:i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
             ids = [pieces.encode(t) for t in rows["_text"]]
             yield pd.DataFrame({"_id": rows["_id"], "ids": ids, "n_tokens": [len(i) for i in ids],
                                 "restored": [pieces.decode(i) == t for i, t in zip(ids, rows["_text"], strict=True)]})

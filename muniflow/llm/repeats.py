@@ -24,18 +24,26 @@ from muniflow.llm.corpus import keyed, public_id, read, stored
 from muniflow.operators.joins import broadcast_if_small
 
 LENGTH = 400
-GRAM = 32
 STEP = 24
 _MIX = np.uint32(0x9E3779B1)
 _DOCUMENT = ["_id", "_text_hash"]
 _PIECE = "_id long, _text_hash long, _first int, _last int, _at int, _bucket long, _kind binary"
 
 
-def gram_ranks(data: np.ndarray) -> np.ndarray:
-    """A pseudo-random number for the ``GRAM`` bytes from each position on."""
+def gram_size(length: int) -> int:
+    """Bytes of a q-gram: the greatest power of two up to a third of ``length``.
+
+    Shorter ones would give fewer runs, but buckets full of texts that are alike by
+    chance, and more of them the larger the corpus.
+    """
+    return 1 << max((length // 3).bit_length() - 1, 0)
+
+
+def gram_ranks(data: np.ndarray, gram: int) -> np.ndarray:
+    """A pseudo-random number for the ``gram`` bytes (a power of two) from each position on."""
     ranks = data.astype(np.uint32) + np.uint32(1)
     span = 1
-    while span < GRAM:
+    while span < gram:
         left = ranks[:-span] * _MIX
         left ^= left >> np.uint32(15)
         left *= _MIX
@@ -56,9 +64,10 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 def runs_of(data: np.ndarray, length: int) -> np.ndarray:
     """First window, last window and picked position of each run, one run per row."""
-    ranks = gram_ranks(data).astype(np.uint64) << np.uint64(32)
+    gram = gram_size(length)
+    ranks = gram_ranks(data, gram).astype(np.uint64) << np.uint64(32)
     ranks |= np.arange(len(ranks), dtype=np.uint64)
-    picked = smallest_in_windows(ranks, length - GRAM + 1).astype(np.uint32)
+    picked = smallest_in_windows(ranks, length - gram + 1).astype(np.uint32)
     first = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
     return np.stack([first, np.append(first[1:], len(picked)) - 1, picked[first]], axis=1).astype(np.int64)
 
@@ -132,7 +141,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     rows = keyed(docs)
     texts, found = rows.filter(F.octet_length("_text") >= length), None
-    for width in (length - GRAM + 1, STEP, 1):
+    for width in (length - gram_size(length) + 1, STEP, 1):
         pieces = stored(texts.mapInPandas(_pieces(length, width), _PIECE), "pieces")
         # Stored, so that Spark can split a hot bucket in the join.
         shared = stored(pieces.groupBy("_bucket").count().filter("count > 1").select("_bucket"), "shared-buckets")

@@ -101,10 +101,9 @@ class TokenFile:
 
 
 def byte_pair_cache(path: str) -> WordCache:
-    """Encodes with the byte-level tokenizer in ``path``; special tokens in a text are ordinary text."""
+    """Encodes with the byte-level tokenizer in ``path``; a special token that a text spells out gets its own id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     vocabulary = tokenizer.get_vocab()
     sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, i in vocabulary.items():

@@ -18,12 +18,11 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def direct(text):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("text", [
-    "", " ", "a", " a  b", "a \n b\n\nc ", "it's we'll  've\tx \t y", "x\0 y", "end <|endoftext|> go", " a   b  c\x85 d",
+    "", " ", "a", " a  b", "a \n b\n\nc ", "it's we'll  've\tx \t y", "x\0 y", "end <|endoftext|> go", "a<|endoftext|>b <|endoftext|>\n", " a   b  c\x85 d",
     "\n", "a\n", "ß é\n  \n😀 1234 !!??", "a" * 3000, "\x1c b \x1f\n c", "\r\n a\r\nb"])
 def test_words_encode_like_whole_texts(text):
     assert np.frombuffer(byte_pair_cache(PATH).encode(text), "<u4").tolist() == direct(text)
