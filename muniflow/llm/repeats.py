@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if width > 1:
             texts = rows.join(broadcast_if_small(_unsettled(kinds)), _DOCUMENT)
     spans = stored(found.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("_from", "_to")).alias("_spans")), "spans")
-    return rows.join(broadcast_if_small(spans), _DOCUMENT, "left").select(*_DOCUMENT, "_text", "_spans").mapInPandas(
+    return rows.join(spans, _DOCUMENT, "left").select(*_DOCUMENT, "_text", "_spans").mapInPandas(
         _cut, "_id long, _text_hash long, n_bytes long, n_removed long, n_spans long, kept binary").select(
         public_id(), "n_bytes", "n_removed", "n_spans", "kept")
 
