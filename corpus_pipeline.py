@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept.  They are written as
 Parquet in between, so a lost executor costs no more than the stage it was in.
+
+All stages treat unusual rows alike: a null text counts as empty, rows without an id
+count as one document after all others, and an empty text has no quality signs, lines,
+shingles or tokens that could remove it.  Of repeated rows near-duplicate removal
+keeps one; ties go to the smallest id.
 """
 
 from __future__ import annotations
@@ -28,8 +33,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each longer line in the first document that holds it."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Keep each longer line in the first document that holds it, and drop documents that lose all their text."""
+    left = without_repeated_lines(docs).filter((F.col("text") != "") | (F.coalesce("n_chars", F.lit(0)) == 0))
+    return left.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
