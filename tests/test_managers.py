@@ -5,7 +5,6 @@ import re
 from random import Random
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from muniflow.functions.geometry import MULTIPOLYGON_TYPE
