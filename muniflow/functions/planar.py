@@ -139,3 +139,25 @@ def relation(region_a, region_b) -> tuple[bool, bool]:
     if _pieces_inside(ea, eb, region_b) or _pieces_inside(eb, ea, region_a):
         return True, True
     return bool(touch.any()), False
+
+
+def hull(points: np.ndarray) -> np.ndarray:
+    """Positions of the corners of the convex hull of ``points`` (``n x 2``), each place once."""
+    p = points - points[0]
+    order = np.lexsort((p[:, 1], p[:, 0]))
+    corners: list[int] = []
+    for way in (order, order[::-1]):
+        side: list[int] = []
+        for i in way:
+            while len(side) > 1 and _orient(*p[side[-2]], *p[side[-1]], *p[i]) <= 0:
+                side.pop()
+            side.append(int(i))
+        corners += side[:-1]
+    places = np.array(corners or [0])
+    return places[np.unique(points[places], axis=0, return_index=True)[1]]
+
+
+def widest(points: np.ndarray) -> float:
+    """Greatest distance between two of ``points``."""
+    p = points[hull(points)]
+    return max(float(np.hypot(*(p - q).T).max()) for q in p)

@@ -401,13 +401,17 @@ def street_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return streets.select("id", F.size(pts).cast("int").alias("points"), G.line_length(pts).alias("length"))
 
 
-def coordinates(lines: DataFrame, *columns: str) -> DataFrame:
-    """Point of every line, null unless both coordinates are given, beside ``columns``."""
+def with_points(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every row beside its point, which is null unless both coordinates are given."""
     x = parse_decimal_comma(F.col("eee")) - F.lit(ZONE_PREFIX)
     y = parse_decimal_comma(F.col("nnn"))
     both = x.isNotNull() & y.isNotNull()
-    return lines.dropDuplicates(["source_file", "line_no"]).select(
-        "source_file", "line_no", F.when(both, x).alias("x"), F.when(both, y).alias("y"), *columns)
+    return lines.select(*columns, F.when(both, x).alias("x"), F.when(both, y).alias("y"))
+
+
+def coordinates(lines: DataFrame, *columns: str) -> DataFrame:
+    """Point of every line beside ``columns``."""
+    return with_points(lines.dropDuplicates(["source_file", "line_no"]), "source_file", "line_no", *columns)
 
 
 def address_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -483,7 +487,7 @@ LATEST_COLUMNS = ("oi", "source_file", "line_no", "delivered_at", "hnr", "adz",
                   "stn", "plz", "onm", "pot")
 
 
-def latest_versions(lines: DataFrame, keep_received_at: bool = False) -> DataFrame:
+def latest_versions(lines: DataFrame) -> DataFrame:
     """Newest version per non-null ``oi`` by (delivered_at, received_at, source_file, line_no).
 
     A grouped ``max`` over a struct whose first fields are the ordering keys: it
@@ -492,21 +496,8 @@ def latest_versions(lines: DataFrame, keep_received_at: bool = False) -> DataFra
     """
     payload = [c for c in LATEST_COLUMNS if c != "oi" and c not in VERSION_ORDER]
     best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in payload])).alias("best")
-    out = [c for c in LATEST_COLUMNS if c != "oi"] + (["received_at"] if keep_received_at else [])
     return lines.filter(F.col("oi").isNotNull()).groupBy("oi").agg(best).select(
-        "oi", *[F.col(f"best.{c}").alias(c) for c in out])
-
-
-def merge_current_addresses(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert delivered lines into a current-address table keyed by ``oi``.
-
-    ``current`` keeps ``received_at`` so that a stored version and an arriving
-    line compare by the same order as :func:`latest_versions`; an older extract
-    that arrives late never replaces a newer version.
-    """
-    cols = list(LATEST_COLUMNS) + ["received_at"]
-    rows = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
-    return latest_versions(rows, keep_received_at=True)
+        "oi", *[F.col(f"best.{c}").alias(c) for c in LATEST_COLUMNS if c != "oi"])
 
 
 def latest_address_per_object(spark: SparkSession, base_dir: str) -> DataFrame:

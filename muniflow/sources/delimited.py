@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,8 @@ def _read(spark: SparkSession, paths: Sequence[str], fields: Sequence[str], **op
     return df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_pos", F.monotonically_increasing_id())
 
 
-def _relative(path_col, root: str):
+def relative_path(path_col: Column, root: str) -> Column:
+    """The part of a file's path below ``root``."""
     prefix = root.rstrip("/") + "/"
     return F.regexp_replace(path_col, "^(file:(//)?)?" + _regex_quote(prefix), "")
 
@@ -61,7 +62,7 @@ def scan_address_csv(spark: SparkSession, root: str, paths: Sequence[str],
     df = _with_record_numbers(_read(spark, paths, ADDRESS_FIELDS, sep=";", encoding=encoding, header="false"), 1)
     # The parse feeds both the rows and the rejection list, and Spark refuses to
     # read only the corrupt-record column from the raw files.
-    df = materialize(df.withColumn("source_file", _relative(F.col("_file"), root)).drop("_file", "_pos"))
+    df = materialize(df.withColumn("source_file", relative_path(F.col("_file"), root)).drop("_file", "_pos"))
     rejected = df.filter(F.col("_corrupt").isNotNull()).select("source_file").distinct()
     rows = df.join(rejected, "source_file", "left_anti").select("source_file", "line_no", *ADDRESS_FIELDS)
     return rows, rejected
@@ -70,5 +71,5 @@ def scan_address_csv(spark: SparkSession, root: str, paths: Sequence[str],
 def scan_category_csv(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Category file rows by position; the header is line 1, so data starts at line 2."""
     df = _with_record_numbers(_read(spark, paths, CATEGORY_FIELDS, sep=",", encoding="UTF-8", header="true"), 2)
-    return df.withColumn("source_file", _relative(F.col("_file"), root)).select(
+    return df.withColumn("source_file", relative_path(F.col("_file"), root)).select(
         "source_file", "line_no", *CATEGORY_FIELDS)

@@ -10,12 +10,16 @@ fail the query.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muniflow.functions import geometry as G
 from muniflow.functions.binding import let
 from muniflow.functions.text import plain_xml, xml_unescape
+from muniflow.operators.ids import assign_ids
+from muniflow.sources.delimited import relative_path
 
 FEATURE_TYPES = ("dvg:aemter", "dvg:gemeinden", "dvg:kreise")
 ATTRIBUTES = ("schluessel", "zugehoerig", "kennung", "gen")
@@ -99,10 +103,13 @@ def scan_gml_features(responses: DataFrame, with_geometry: bool = True) -> DataF
     feats = valid_responses(responses).select(
         "source_file", "fetched_at",
         F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(_FEATURE_RE), 0)).alias("pos", "xml"))
+    return _decoded(feats.withColumn("feature_no", (F.col("pos") + 1).cast("long")), with_geometry)
+
+
+def _decoded(features: DataFrame, with_geometry: bool) -> DataFrame:
     xml = F.col("xml")
     cols = [
-        "source_file",
-        (F.col("pos") + 1).cast("long").alias("feature_no"),
+        "source_file", "feature_no",
         F.regexp_extract(xml, r"^<([\w:]+)", 1).alias("typename"),
         _attribute(xml, "gml:id").alias("gml_id"),
         *[_element_text(xml, a).alias(a) for a in ATTRIBUTES],
@@ -110,4 +117,27 @@ def scan_gml_features(responses: DataFrame, with_geometry: bool = True) -> DataF
     ]
     if with_geometry:
         cols.append(G.multipolygon(feature_polygons(xml)).alias("geom"))
-    return feats.select(*cols)
+    return features.select(*cols)
+
+
+def scan_response_files(spark: SparkSession, root: str, paths: Sequence[str], record_end: str = "</gml:featureMember>",
+                        with_geometry: bool = True) -> DataFrame:
+    """Features of saved response files of any size, with the columns of :func:`scan_gml_features`.
+
+    Spark cuts a file behind every ``record_end`` while it reads, so one file is shared
+    by many tasks and only one record has to fit into memory.  ``source_file`` is the path
+    below ``root`` and ``fetched_at`` the time at which the file was written.  A file with a
+    service error in any place has no features.  The text ``record_end`` may not stand in
+    a comment or CDATA section.
+    """
+    place = ["_path", "_start", "_no"]
+    records = spark.read.option("lineSep", record_end).text(list(paths)).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_no"), plain_xml(F.col("value")).alias("body"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"))
+    failed = records.filter(has_exception(F.col("body"))).select("_path").distinct()
+    found = records.select(*place, "fetched_at", F.posexplode(F.regexp_extract_all("body", F.lit(_FEATURE_RE), 0)).alias("pos", "xml"))
+    numbered = assign_ids(found.join(failed, "_path", "left_anti"), [*place, "pos"], id_col="_id")
+    first = numbered.groupBy("_path").agg(F.min("_id").alias("_first"))
+    return _decoded(numbered.join(first, "_path").withColumns({
+        "feature_no": F.col("_id") - F.col("_first") + 1, "source_file": relative_path(F.col("_path"), root)}), with_geometry)

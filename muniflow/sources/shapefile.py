@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muniflow.sources.delimited import _relative
+from muniflow.sources.delimited import relative_path
 
 RINGS_TYPE = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
 OUTPUT_SCHEMA = "source_file string, record_no long, bezeich binary, rings array<array<struct<x:double,y:double>>>"
@@ -96,5 +96,5 @@ def scan_shapefiles(spark: SparkSession, root: str, name_field: str = "BEZEICH")
     stem = F.regexp_replace("path", r"\.[^./]+$", "")
     shp = files("*.[sS][hH][pP]").select(stem.alias("stem"), "path", F.col("content").alias("shp"))
     dbf = files("*.[dD][bB][fF]").select(stem.alias("stem"), F.col("content").alias("dbf"))
-    pairs = shp.join(dbf, "stem").select(_relative(F.col("path"), root).alias("source_file"), "shp", "dbf")
+    pairs = shp.join(dbf, "stem").select(relative_path(F.col("path"), root).alias("source_file"), "shp", "dbf")
     return pairs.mapInArrow(_decode_batches(name_field), OUTPUT_SCHEMA)

@@ -9,8 +9,8 @@ import pytest
 
 from muniflow.plans.addresses import ADDRESS_FIELDS, LATEST_COLUMNS, latest_versions
 from muniflow.sinks.store import TableStore
-from muniflow.sources import delimited, shapefile
-from muniflow.streaming import address_stream
+from muniflow.sources import delimited, gml, shapefile
+from muniflow.streaming import address_stream, state
 
 
 def test_address_csv_keeps_null_and_empty_apart(spark, tmp_folder):
@@ -116,14 +116,41 @@ def test_stream_restart_ends_like_batch(spark, tmp_folder):
     checkpoint = os.path.join(tmp_folder, "cp")
     for seq, rows in enumerate(batches[:2]):
         _delivery(folder, seq, rows)
-    address_stream.run_latest_addresses(spark, address_stream.delivery_stream(spark, folder), store, checkpoint)
+    address_stream.run_latest_addresses(address_stream.delivery_stream(spark, folder), store, checkpoint)
     _delivery(folder, 2, batches[2])
-    got = address_stream.run_latest_addresses(spark, address_stream.delivery_stream(spark, folder), store, checkpoint)
+    got = address_stream.run_latest_addresses(address_stream.delivery_stream(spark, folder), store, checkpoint)
     everything = spark.read.schema(address_stream.ADDRESS_LINE_SCHEMA).parquet(folder)
     want = latest_versions(everything)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*LATEST_COLUMNS).collect()))
     assert {r.oi: r.hnr for r in got.collect()} == {"X": "3", "Y": "2", "Z": "5"}
 
+    written = [sorted(r.oi for r in spark.read.parquet(p).collect()) for p in store.changes("current_addresses", "current_addresses")]
+    assert sum(map(len, written)) <= 5 and "Y" not in written[0]
+    state.gather_changes(store, "current_addresses", "current_addresses", ["oi"], max_changes=1)
+    assert len(store.changes("current_addresses", "current_addresses")) == 1
+    assert sorted(map(tuple, state.current_rows(store, "current_addresses", "current_addresses", ["oi"]).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_large_response_file_is_shared_by_tasks(spark, tmp_folder):
+    # Features made up for the test; the second file reports an error behind its features.
+    member = ('<gml:featureMember><dvg:aemter gml:id="a{0}"><dvg:gen>Ort &amp; {0}</dvg:gen><gml:Polygon><gml:exterior><gml:posList>'
+              '{0} 0 {0} 1 9 9 {0} 0</gml:posList></gml:exterior></gml:Polygon></dvg:aemter></gml:featureMember>\n')
+    body = "<?xml version='1.0'?>\n<c>" + "".join(map(member.format, range(5000)))
+    os.makedirs(os.path.join(tmp_folder, "w"))
+    paths = [os.path.join(tmp_folder, "w", name) for name in ("large.xml", "failed.xml")]
+    for path, end in zip(paths, ("</c>", "<ows:Exception/></c>"), strict=True):
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body + end)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert spark.read.option("lineSep", "</gml:featureMember>").text(paths).rdd.getNumPartitions() > 10
+        got = gml.scan_response_files(spark, tmp_folder, paths).orderBy("feature_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert [(r.source_file, r.feature_no, r.gml_id, r.gen, r.geom.polygons[0][0][0].x) for r in got] == [
+        ("w/large.xml", i + 1, f"a{i}", f"Ort & {i}", float(i)) for i in range(5000)]
+
 
 def test_address_reload_resumes_and_publishes_once(spark, tmp_folder):
     from muniflow.plans import refresh
