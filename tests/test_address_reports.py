@@ -1,11 +1,13 @@
 """Reports on delivered address lines against exact counts on rows made up for the test."""
 
 import os
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from muniflow.plans import addresses
+from muniflow.sources.schemas import ADDRESS_FIELDS
 
 
 @pytest.fixture
@@ -40,3 +42,23 @@ def test_sample_is_repeatable_and_holds_each_line_once(spark, folder):
     assert len(lines) == len(set(lines)) == pytest.approx(2000, abs=200)
     assert lines == sample(fraction=0.1) != sample(fraction=0.1, seed=1)
     assert len(sample(fraction=1.0)) == 20_000 and not sample(fraction=0.0)
+
+
+def test_house_number_quantiles_are_close_to_exact_ranks(spark, tmp_folder):
+    # House numbers made up for the test; the file "bad" has one that is no number.
+    rng = Random(5)
+    rows = [("good", i, rng.choice(["Dorf", "Stadt", "Stadt", "Stadt"]), "Mitte", str(int(rng.expovariate(0.02)))) for i in range(4000)]
+    rows += [("good", 4000, "Stadt", "Unknown", "12 a"), ("good", 4001, None, "Mitte", "9"), ("good", 4002, "Einzeln", "Mitte", " 7 ")]
+    rows += [("bad", 1, "Stadt", "Mitte", "12 a"), ("bad", 2, "Stadt", "Mitte", "99999")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, onm string, pot string, hnr string")
+    others = [F.lit("x" if c == "stn" else None).cast("string").alias(c) for c in ADDRESS_FIELDS if c not in lines.columns]
+    lines.select("*", *others).write.parquet(f"{tmp_folder}/address_lines.parquet")
+    spark.createDataFrame([("a.shp", 0, b"Mitte", None)], "source_file string, record_no long, bezeich binary, rings array<array<struct<x:double,y:double>>>").write.parquet(
+        f"{tmp_folder}/district_records.parquet")
+    got = {r.onm: r for r in addresses.approx_house_number_quantiles(spark, tmp_folder).collect()}
+    assert set(got) == {"Dorf", "Stadt", "Einzeln"} and tuple(got["Einzeln"]) == ("Einzeln", 1, 7, 7)
+    for onm in ("Dorf", "Stadt"):
+        numbers = sorted(int(r[4]) for r in rows[:4000] if r[2] == onm)
+        assert got[onm].n == len(numbers)
+        for value, share in ((got[onm].median, 0.5), (got[onm].p90, 0.9)):
+            assert numbers[int(len(numbers) * (share - 0.01))] <= value <= numbers[int(len(numbers) * (share + 0.01))]

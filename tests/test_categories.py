@@ -51,6 +51,22 @@ def test_golden_case_and_rerun(spark):
     assert sorted(tuple(r) for r in again.links.collect()) == got_links
 
 
+def test_reports_on_the_golden_case(spark, tmp_folder):
+    rows, store, links, org = _golden(spark)
+    store = store.withColumn("deleted", F.col("id").isin(2, 3))
+    for name, table in (("category_rows", rows), ("category_store", store), ("category_links", links), ("org_unit_responses", org)):
+        table.write.parquet(f"{tmp_folder}/{name}.parquet")
+    read = lambda report: sorted(map(tuple, report(spark, tmp_folder).collect()))
+    assert read(C.category_sync_actions) == [
+        (1, "updated", True, "Müll", "MÜLL"), (2, "revived", False, "Sperrmüll", "Sperrmüll"),
+        (3, "still_deleted", False, "Altglas", "Altglas"), (4, "deleted", False, "Spielplatz", "Spielplatz"),
+        (5, "inserted", False, None, "Bauschutt"), (6, "inserted", False, None, "Straße"), (7, "inserted", False, None, "Schlagloch")]
+    assert read(C.category_tree_export) == [
+        (2, "problem", "MÜLL", "Sperrmüll", "betreff", ["amt_fuer_umwelt_abfall;nord", "bauhof"]),
+        (5, "problem", "MÜLL", "Bauschutt", "keine", ["bauhof"]), (7, "problem", "Straße", "Schlagloch", "keine", ["tiefbau_strassen"])]
+    assert [r[1:] for r in read(C.match_subcategories)] == [(3, 2, 1), (4, None, 1), (6, None, None)]
+
+
 def test_rejections(spark):
     f, g, h = "k/bad1.csv", "k/bad2.csv", "k/good.csv"
     rows = spark.createDataFrame([

@@ -85,6 +85,15 @@ def test_chains_match_the_sequential_model(spark):
     assert acts == model_actions
 
 
+def test_components_by_shared_keys_and_names(spark, tmp_folder):
+    docs = [[_feature(17072, 1, "Amt", "Eins"), _feature(17072, 2, "AMT", "EINS"), _feature(17072, 3, "Stadt", "Drei"), _feature(17072, 4, "Amt", "Neu"),
+             _feature(13073, 1, "Amt", "Eins")]]
+    _responses(spark, docs).write.parquet(f"{tmp_folder}/wfs_responses.parquet")
+    _stored(spark, [(1, 170720002, "Egal"), (2, None, " stadt drei "), (3, 5, "Fern"), (4, None, None), (5, 7, "egal")]).write.parquet(f"{tmp_folder}/office_areas.parquet")
+    got = managers.manager_match_components(spark, tmp_folder)
+    assert sorted((r[1], r[2], r[3], r[5]) for r in got.collect()) == [(1, 2, 2, 1), (2, 2, 2, 1), (3, 1, 1, 3), (4, 1, 0, 4)]
+
+
 def test_large_component_and_its_history_match_the_sequential_model(spark):
     # Invented offices that share few keys and names, so that one chain holds them all.
     rng = Random(3)
