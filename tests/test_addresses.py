@@ -85,3 +85,19 @@ def test_rejected_files_contribute_nothing(spark):
     assert violations == [("adr/b.csv", 2, "hnr", "house_number", "12a"), ("adr/c.csv", 1, "plz", "width", "123456")]
     reload = A.address_reload(lines, _districts(spark))
     assert reload.addresses.count() == 1
+
+
+def test_streets_with_a_long_line_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(A, "POINTS_PER_TASK", 4)
+    districts = spark.range(1, 13).select("id", F.concat(F.lit("D"), "id").alias("name"))
+    rows = [_line(i, str(20 - i), "b" if i % 3 else None, f"3331100{i % 7},5", "5998000,25", "Weg", "M", f"D{i}") for i in range(1, 13)]
+    rows.append(_line(13, None, None, None, None, None, "M", "D1"))
+    streets = A.address_reload(_lines(spark, rows), districts).streets
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = streets.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = [float(311000 + i % 7) + 0.5 for i in range(12, 0, -1)]
+    assert [r.line and [p.x for p in r.line.points] for r in sorted(found, key=lambda r: r.id)] == [*[want] * 12, None]
+    assert len({r.task for r in found if r.name}) > 3
