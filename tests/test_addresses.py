@@ -87,6 +87,13 @@ def test_rejected_files_contribute_nothing(spark):
     assert reload.addresses.count() == 1
 
 
+def test_streets_of_one_name_measure_their_line_once(spark):
+    lines = _lines(spark, [_line(i + 1, *r) for i, r in enumerate(GOLDEN)])
+    for scope, points in (("name", [3, 3, 1]), ("district", [2, 1, 1])):
+        streets = A.address_reload(lines, _districts(spark), scope).measured_streets(points=F.size("line.points"))
+        assert [r.points for r in streets.orderBy("id").collect()] == points
+
+
 def test_streets_with_a_long_line_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(A, "POINTS_PER_TASK", 4)
     districts = spark.range(1, 13).select("id", F.concat(F.lit("D"), "id").alias("name"))
