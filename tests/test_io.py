@@ -100,6 +100,19 @@ def _delivery(folder, seq, rows):
     os.utime(path, (1_600_000_000 + seq, 1_600_000_000 + seq))
 
 
+def test_small_delivery_files_share_a_batch(spark, tmp_folder):
+    import datetime as dt
+    folder = os.path.join(tmp_folder, "in")
+    os.makedirs(folder)
+    for seq in range(6):
+        _delivery(folder, seq, [{"source_file": f"f{seq}", "line_no": 1, "delivered_at": dt.datetime(2026, 1, 5),
+                                 "received_at": dt.datetime(2026, 1, 6 + seq), "oi": "X", "hnr": str(seq)}])
+    store = TableStore(spark, os.path.join(tmp_folder, "state"))
+    got = address_stream.run_latest_addresses(address_stream.delivery_stream(spark, folder), store, os.path.join(tmp_folder, "cp"))
+    assert [r.hnr for r in got.collect()] == ["5"]
+    assert len(store.changes("current_addresses", "current_addresses")) == 1
+
+
 def test_stream_restart_ends_like_batch(spark, tmp_folder):
     import datetime as dt
     folder = os.path.join(tmp_folder, "in")
