@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from muniflow.plans.managers import DEFAULT_COUNTIES, kept_offices, upsert_offices
 from muniflow.sinks.store import TableStore
 from muniflow.sources import gml
-from muniflow.streaming.state import as_changes, batch_run, current_rows, gather_changes, run_available
+from muniflow.streaming.state import arriving_files, as_changes, batch_run, current_rows, gather_changes, run_available
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("typename", T.StringType()),
@@ -24,9 +24,8 @@ RESPONSE_SCHEMA = T.StructType([
 ARRIVAL_ORDER = ("fetched_at", "source_file", "feature_no")
 
 
-def response_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def response_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    return arriving_files(spark, RESPONSE_SCHEMA, folder, files_per_batch)
 
 
 def run_office_stream(stream: DataFrame, stored: DataFrame, store: TableStore, checkpoint: str, counties=DEFAULT_COUNTIES) -> DataFrame:

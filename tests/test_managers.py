@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from muniflow.functions.geometry import MULTIPOLYGON_TYPE
 from muniflow.plans import managers
 from muniflow.plans.features import offices, with_office_keys
+from muniflow.sinks.store import TableStore
+from muniflow.streaming import office_stream
 
 OFFICE_SCHEMA = f"id long, schluessel long, name string, geom {MULTIPOLYGON_TYPE.simpleString()}"
 
@@ -163,3 +165,13 @@ def test_repeated_features_become_one_step(spark):
     stored = [(4, 2, "Amt B"), (6, 1, None), (9, None, "amt a ")]
     table, actions = _applied(spark, feats, stored, False)
     assert (table, actions) == _model(feats, stored, False)
+
+
+def test_small_responses_share_a_batch_and_apply_in_order(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "store")
+    docs = [[_feature("17072", 1, "Stadt", name)] for name in ("A", "B", "C")]
+    _responses(spark, docs).repartitionByRange(3, "source_file").write.parquet(folder)
+    store = TableStore(spark, root)
+    got = office_stream.run_office_stream(office_stream.response_stream(spark, folder), _stored(spark, []), store, root + "/_checkpoint")
+    assert [r.name for r in got.collect()] == ["Stadt C"]
+    assert len(store.changes("offices", "offices")) == 2  # the stored table and one batch
