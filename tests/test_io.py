@@ -113,6 +113,19 @@ def test_small_delivery_files_share_a_batch(spark, tmp_folder):
     assert len(store.changes("current_addresses", "current_addresses")) == 1
 
 
+def test_arrivals_of_small_files_are_counted_in_one_batch(spark, tmp_folder):
+    import datetime as dt
+    folder = os.path.join(tmp_folder, "in")
+    os.makedirs(folder)
+    for seq in range(5):
+        _delivery(folder, seq, [{"source_file": f"f{seq}", "line_no": 1, "delivered_at": dt.datetime(2026, 1, 5),
+                                 "received_at": dt.datetime(2026, 1, 10 + seq), "onm": "A"}])
+    store = TableStore(spark, os.path.join(tmp_folder, "state"))
+    got = address_stream.run_arrivals(address_stream.delivery_stream(spark, folder), store, os.path.join(tmp_folder, "cp"))
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2026, 1, 5), "A", 5, 5, 2)]
+    assert len(store.changes("arrivals", "arrivals")) == 1
+
+
 def test_stream_restart_ends_like_batch(spark, tmp_folder):
     import datetime as dt
     folder = os.path.join(tmp_folder, "in")
