@@ -126,6 +126,19 @@ def test_arrivals_of_small_files_are_counted_in_one_batch(spark, tmp_folder):
     assert len(store.changes("arrivals", "arrivals")) == 1
 
 
+def test_arrival_counts_keep_no_state_and_add_up_over_batches(spark, tmp_folder):
+    import datetime as dt
+    folder, checkpoint = os.path.join(tmp_folder, "in"), os.path.join(tmp_folder, "cp")
+    os.makedirs(folder)
+    store = TableStore(spark, os.path.join(tmp_folder, "state"))
+    for seq, file in enumerate(("a", "b", "a")):  # the second part of file "a" arrives last
+        _delivery(folder, seq, [{"source_file": file, "line_no": seq, "delivered_at": dt.datetime(2026, 1, 5),
+                                 "received_at": dt.datetime(2026, 1, 11 + seq), "onm": None}])
+        got = address_stream.run_arrivals(address_stream.delivery_stream(spark, folder), store, checkpoint)
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2026, 1, 5), None, 3, 2, 1)]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
 def test_stream_restart_ends_like_batch(spark, tmp_folder):
     import datetime as dt
     folder = os.path.join(tmp_folder, "in")
