@@ -4,6 +4,7 @@ import math
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,3 +136,10 @@ def test_geometry_text_reads_back(spark):
 def test_xml_documents_lose_comments_and_cdata(spark):
     got = _eval(spark, lambda c: X.xml_unescape(X.plain_xml(c)), ["a<!-- <b> -->c", "<![CDATA[<x> & &amp;]]>&amp;<![CDATA[<!-- y -->]]>", None, "]]>"])
     assert got == ["ac", "<x> & &amp;&<!-- y -->", None, "]]>"]
+
+
+def test_geometry_texts_are_made_in_parts():
+    lines = pa.array([[{"x": float(i), "y": 0.5}] * i for i in range(6)] + [None], pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
+    whole = ["(" + ",".join([f"{i} 0.5"] * i) + ")" for i in range(6)] + [None]
+    for vertices in (1, 4, 100):
+        assert W._texts_in_parts(lines, vertices).to_pylist() == whole

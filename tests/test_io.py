@@ -6,6 +6,7 @@ import struct
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from muniflow.plans.addresses import ADDRESS_FIELDS, LATEST_COLUMNS, latest_versions
 from muniflow.sinks.store import TableStore
@@ -139,6 +140,14 @@ def test_arrival_counts_keep_no_state_and_add_up_over_batches(spark, tmp_folder)
     assert not os.path.exists(os.path.join(checkpoint, "state"))
 
 
+def test_tables_with_long_lines_have_small_row_groups(spark, tmp_folder):
+    points = F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda i: F.struct((i + F.rand(1)).alias("x"), (i * F.rand(2)).alias("y")))
+    path = TableStore(spark, tmp_folder).write_attempt("t", "r", spark.range(0, 60, 1, 1).select("id", points.alias("line")))
+    file, = (os.path.join(path, n) for n in os.listdir(path) if n.endswith(".parquet"))
+    meta = pq.ParquetFile(file).metadata
+    assert max(meta.row_group(i).num_rows for i in range(meta.num_row_groups)) < 30
+
+
 def test_stream_restart_ends_like_batch(spark, tmp_folder):
     import datetime as dt
     folder = os.path.join(tmp_folder, "in")
