@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from muniflow.plans import categories as C
+from muniflow.session import materialize
 
 ROWS = "source_file string, line_no long, name string, type string, responsible string, request string, detail string"
 STORE = "id long, parent_id long, type string, name string, detail string, deleted boolean"
@@ -151,3 +152,15 @@ def test_suggested_groups_match_brute_force(spark):
         ranked = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
         want += [(cid, g, round(s, 9), i + 1) for i, (g, s) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_suggested_groups_do_not_pair_names_with_all_groups_of_a_frequent_word(spark, monkeypatch):
+    labelled = [(f"Schaden Ort{i % 40}", f"amt{i:03d}") for i in range(400)] + [("Schaden Ort1", "bauhof")] * 50 + [("Ort2 Ort3", None)]
+    targets = [(i, f"Schaden Ort{i % 40}") for i in range(80)] + [(80, "Schaden"), (81, "Ort2 Ort3"), (82, "Ort5 unbekannt")]
+    frames = (spark.createDataFrame(labelled, "name string, group_key string"), spark.createDataFrame(targets, "category_id long, name string"))
+    sizes = []
+    monkeypatch.setattr(C, "materialize", lambda df: sizes.append(df.count()) or materialize(df))
+    few = sorted(map(tuple, C.suggest_groups(*frames, leading=3).collect()), key=str)
+    assert max(sizes) < 80 * 401 / 10
+    assert few == sorted(map(tuple, C.suggest_groups(*frames, leading=1000).collect()), key=str)
+    assert len(few) == 82 * 3 + 3
