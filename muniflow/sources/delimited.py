@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from muniflow.session import materialize
+from muniflow.operators.joins import broadcast_if_small
+from muniflow.session import materialize, stored
 from muniflow.sources.schemas import ADDRESS_FIELDS
 
 # A null marker that never occurs in the files, so that only unquoted empty
@@ -47,8 +48,10 @@ def _regex_quote(text: str) -> str:
 
 
 def _with_record_numbers(df: DataFrame, first_line: int) -> DataFrame:
-    firsts = df.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    return df.join(firsts, "_file").withColumn(
+    # Files are parsed once; the first positions, one row per file, then come from the stored rows.
+    df = stored(df, "parsed-files")
+    firsts = materialize(df.groupBy("_file").agg(F.min("_pos").alias("_first")))
+    return df.join(broadcast_if_small(firsts), "_file").withColumn(
         "line_no", (F.col("_pos") - F.col("_first") + first_line).cast("long"))
 
 
@@ -60,11 +63,9 @@ def scan_address_csv(spark: SparkSession, root: str, paths: Sequence[str],
     a rejected file contributes no rows.
     """
     df = _with_record_numbers(_read(spark, paths, ADDRESS_FIELDS, sep=";", encoding=encoding, header="false"), 1)
-    # The parse feeds both the rows and the rejection list, and Spark refuses to
-    # read only the corrupt-record column from the raw files.
-    df = materialize(df.withColumn("source_file", relative_path(F.col("_file"), root)).drop("_file", "_pos"))
-    rejected = df.filter(F.col("_corrupt").isNotNull()).select("source_file").distinct()
-    rows = df.join(rejected, "source_file", "left_anti").select("source_file", "line_no", *ADDRESS_FIELDS)
+    df = df.withColumn("source_file", relative_path(F.col("_file"), root))
+    rejected = materialize(df.filter(F.col("_corrupt").isNotNull()).select("source_file").distinct())
+    rows = df.join(broadcast_if_small(rejected), "source_file", "left_anti").select("source_file", "line_no", *ADDRESS_FIELDS)
     return rows, rejected
 
 

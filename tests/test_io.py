@@ -31,6 +31,20 @@ def test_address_csv_keeps_null_and_empty_apart(spark, tmp_folder):
     assert (first.nba, first.oi, first.qua, first.lan, first.rbz, first.void) == ("N", "a;b", "", None, "x", "ä")
 
 
+def test_address_csv_rows_are_not_sorted_to_find_their_line_numbers(spark, tmp_folder):
+    paths = [os.path.join(tmp_folder, f"{n}.csv") for n in "ab"]
+    for path in paths:
+        with open(path, "w", encoding="latin-1") as fh:
+            fh.write(("x" + ";" * 19 + "\n") * 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = delimited.scan_address_csv(spark, tmp_folder, paths)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.source_file, r.line_no) for r in rows.collect()) == [(f"{n}.csv", i) for n in "ab" for i in (1, 2, 3)]
+
+
 def test_category_csv_positions_and_lines(spark, tmp_folder):
     text = 'a,b,c,d,e\nMain , Problem ,,,\n" Sub, x",,"Amt ""A""|B",,""\n'
     path = os.path.join(tmp_folder, "k.csv")
