@@ -108,3 +108,19 @@ def test_streets_with_a_long_line_are_dealt_over_tasks(spark, monkeypatch):
     want = [float(311000 + i % 7) + 0.5 for i in range(12, 0, -1)]
     assert [r.line and [p.x for p in r.line.points] for r in sorted(found, key=lambda r: r.id)] == [*[want] * 12, None]
     assert len({r.task for r in found if r.name}) > 3
+
+
+def _joins_by_sorting(df):
+    """Whether ``df`` is planned with a join that sorts and sends both sides, when Spark may not choose to broadcast by itself."""
+    return "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_of_rejected_files_are_left_out_without_sending_all_lines(spark):
+    lines = _lines(spark, [_line(i + 1, *r) for i, r in enumerate(GOLDEN)] + [_line(1, *GOLDEN[0], file="adr/c.csv", plz="123456")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        accepted = A.accepted_lines(lines, A.address_violations(lines, _districts(spark)))
+        assert not _joins_by_sorting(accepted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.source_file for r in accepted.collect()} == {"adr/a.csv"}
