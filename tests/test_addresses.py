@@ -124,3 +124,18 @@ def test_lines_of_rejected_files_are_left_out_without_sending_all_lines(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert {r.source_file for r in accepted.collect()} == {"adr/a.csv"}
+
+
+def _check_lines_are_not_sorted(spark, scope, points):
+    lines = _lines(spark, [_line(i + 1, *r) for i, r in enumerate(GOLDEN)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        streets = A.address_reload(lines, _districts(spark), scope).streets
+        assert not _joins_by_sorting(streets)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [len(r.line.points) for r in streets.orderBy("id").collect()] == points
+
+
+def test_lines_of_district_streets_are_neither_sorted_nor_sent(spark):
+    _check_lines_are_not_sorted(spark, "district", [2, 1, 1])
