@@ -139,3 +139,7 @@ def _check_lines_are_not_sorted(spark, scope, points):
 
 def test_lines_of_district_streets_are_neither_sorted_nor_sent(spark):
     _check_lines_are_not_sorted(spark, "district", [2, 1, 1])
+
+
+def test_lines_that_streets_share_are_neither_sorted_nor_sent(spark):
+    _check_lines_are_not_sorted(spark, "name", [3, 3, 1])
